@@ -60,3 +60,13 @@ def warehouse_root(spark: SparkSession) -> str:
 def default_table_root(spark: SparkSession) -> str:
     """Folder that holds the tables the jobs write, unless a caller passes its own."""
     return warehouse_root(spark) + "/toastline"
+
+
+def cut_lineage(df):
+    """Materialize `df` in the shared checkpoint folder and return a DataFrame reading it.
+
+    Used where a small intermediate result feeds several later branches, so the
+    upstream plan runs once and a lost executor does not recompute it.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
