@@ -56,22 +56,28 @@ class HeaderMismatch(ValueError):
     """A CSV file's header does not name the declared columns in order."""
 
 
+def check_catalog_header(spark: SparkSession, path: str, name: str) -> None:
+    """Fail unless the file's header names the declared columns in the declared order."""
+    schema = RAW_SCHEMAS[name]
+    first = (spark.read.text(path).limit(1)
+             .select(F.regexp_replace("value", "^\ufeff|\r$", "").alias("h")).first())
+    names = [c.strip().strip('"') for c in (first.h.split(",") if first is not None else [])]
+    if names != schema.fieldNames():
+        raise HeaderMismatch(f"{path}: header {names} differs from {schema.fieldNames()}")
+
+
 def read_catalog_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read a catalog seed CSV (header row, CRLF, quoted text, True/False, ISO times) with its schema.
 
-    The file's header must name the declared columns in the declared order;
-    otherwise the read fails (FAILFAST also rejects rows that do not parse).
-    Empty quoted text stays an empty string and unquoted empty fields are NULL.
+    The header must name the declared columns in order; rows that do not
+    parse fail the read (FAILFAST). Blanks inside text are kept, an empty
+    quoted field stays an empty string and an empty unquoted field is NULL.
     """
     schema = RAW_SCHEMAS[name]
-    header = (spark.read.text(path).limit(1)
-              .select(F.regexp_replace("value", "^﻿|\r$", "").alias("h")).first())
-    names = [c.strip('"') for c in (header.h.split(",") if header is not None else [])]
-    if names != schema.fieldNames():
-        raise HeaderMismatch(f"{path}: header {names} differs from {schema.fieldNames()}")
+    check_catalog_header(spark, path, name)
     return (spark.read.schema(schema)
             .option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
-            .option("multiLine", True).option("escape", '"').option("quote", '"')
-            .option("ignoreLeadingWhiteSpace", False)
-            .option("ignoreTrailingWhiteSpace", False).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+            .option("multiLine", True).option("quote", '"').option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+            .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
             .csv(path))

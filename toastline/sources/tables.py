@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from toastline.session import default_table_root
@@ -33,7 +35,7 @@ def write_table(df: DataFrame, name: str, root: str | None = None,
     writer.save(path)
     out = spark.read.format("parquet").load(path)
     out = out.select(*df.columns)
-    return publish_view(out, name)
+    return publish_view(out, re.sub(r"\W", "_", name))
 
 
 def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
