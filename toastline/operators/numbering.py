@@ -50,8 +50,10 @@ def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Co
         # NULL buckets first, as NULLs sort first in `order`; then by the bucket's own value.
         bucket_order += [F.col(f"_b{i}_n").desc(), F.col(f"_b{i}_v").asc()]
 
-    counts = keyed.groupBy(*key_cols, *bucket_cols).agg(
-        F.count(F.lit(1)).alias("_cnt"), *[F.first(f"_b{i}_v").alias(f"_b{i}_v") for i in range(len(buckets))])
+    # The bucket values join the grouping keys (they do not split groups: the text keys derive from
+    # them) so the offsets window can order by them; fixed-width keys keep the aggregate hash-based.
+    counts = keyed.groupBy(*key_cols, *bucket_cols, *[f"_b{i}_v" for i in range(len(buckets))]).agg(
+        F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*key_cols).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*key_cols, *bucket_cols,
                             F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
