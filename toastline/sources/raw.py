@@ -75,9 +75,18 @@ def read_catalog_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """
     schema = RAW_SCHEMAS[name]
     check_catalog_header(spark, path, name)
-    return (spark.read.schema(schema)
+    df = (spark.read.schema(schema)
             .option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
             .option("multiLine", True).option("quote", '"').option("escape", '"')
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
+            .option("emptyValue", _EMPTY_TEXT)
             .csv(path))
+    # The parser maps both an empty field and "" to one value; a marker for "" keeps them apart.
+    return df.select(*[
+        (F.when(F.col(f.name) == _EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name))
+         if f.dataType.typeName() == "string" else F.col(f.name)).alias(f.name) for f in schema.fields])
+
+
+# Stand-in the CSV parser gives a quoted empty field, so it is not read as NULL.
+_EMPTY_TEXT = "\u0000empty\u0000"
