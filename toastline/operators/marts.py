@@ -52,6 +52,12 @@ def order_item_summary(order_items: DataFrame) -> DataFrame:
     )
 
 
+# Sort of a customer's orders: day, id and total decide; the remaining columns only make the
+# numbering of otherwise tied rows repeatable.
+ORDER_NUMBER_SORT = ("ordered_at", "order_id", "order_total_cents", "location_id", "subtotal_cents",
+                     "tax_paid_cents")
+
+
 def customer_order_number(orders: DataFrame) -> DataFrame:
     """Number each customer's orders from 1 by order day (NULL first), order id, then total.
 
@@ -61,8 +67,7 @@ def customer_order_number(orders: DataFrame) -> DataFrame:
     """
     return number_within_groups(
         orders, ["customer_id"],
-        order=[F.col("ordered_at").asc_nulls_first(), F.col("order_id").asc_nulls_first(),
-               F.col("order_total_cents").asc_nulls_first()],
+        order=[F.col(c).asc_nulls_first() for c in ORDER_NUMBER_SORT],
         buckets=[F.col("ordered_at"), F.substring("order_id", 1, 2)],
         name="customer_order_number")
 

@@ -61,7 +61,9 @@ silver_orders AS (
          CAST(CASE WHEN s.count_drink_items > 0 THEN 1 ELSE 0 END AS INTEGER) AS is_drink_order,
          CAST(row_number() OVER (PARTITION BY o.customer_id
               ORDER BY o.ordered_at ASC NULLS FIRST, o.order_id ASC NULLS FIRST,
-                       o.order_total_cents ASC NULLS FIRST) AS INTEGER) AS customer_order_number
+                       o.order_total_cents ASC NULLS FIRST, o.location_id ASC NULLS FIRST,
+                       o.subtotal_cents ASC NULLS FIRST, o.tax_paid_cents ASC NULLS FIRST) AS INTEGER)
+           AS customer_order_number
   FROM bronze_orders o LEFT JOIN order_item_summary s ON o.order_id = s.order_id),
 customer_order_summary AS (
   SELECT customer_id,
