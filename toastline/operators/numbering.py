@@ -32,28 +32,28 @@ def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Co
     Rows that tie on `order` get consecutive numbers in either order.
     """
     cols = list(df.columns)
-    keyed = df
     key_cols: list[str] = []
+    extra = []
     # Keys are (is-NULL flag, value as non-NULL text) so plain equality groups NULLs together and
     # the join and the inner window share one hash partitioning.
     for i, g in enumerate(group):
-        keyed = (keyed.withColumn(f"_g{i}_n", F.col(g).isNull())
-                 .withColumn(f"_g{i}_k", F.coalesce(F.col(g).cast("string"), F.lit(""))))
+        extra += [F.col(g).isNull().alias(f"_g{i}_n"), F.coalesce(F.col(g).cast("string"), F.lit("")).alias(f"_g{i}_k")]
         key_cols += [f"_g{i}_n", f"_g{i}_k"]
     bucket_cols: list[str] = []
+    value_cols: list[str] = []
     bucket_order = []
     for i, b in enumerate(buckets):
-        keyed = (keyed.withColumn(f"_b{i}_n", b.isNull())
-                 .withColumn(f"_b{i}_k", F.coalesce(b.cast("string"), F.lit("")))
-                 .withColumn(f"_b{i}_v", b))
+        extra += [b.isNull().alias(f"_b{i}_n"), F.coalesce(b.cast("string"), F.lit("")).alias(f"_b{i}_k"),
+                  b.alias(f"_b{i}_v")]
         bucket_cols += [f"_b{i}_n", f"_b{i}_k"]
+        value_cols.append(f"_b{i}_v")
         # NULL buckets first, as NULLs sort first in `order`; then by the bucket's own value.
         bucket_order += [F.col(f"_b{i}_n").desc(), F.col(f"_b{i}_v").asc()]
+    keyed = df.select("*", *extra)
 
     # The bucket values join the grouping keys (they do not split groups: the text keys derive from
     # them) so the offsets window can order by them; fixed-width keys keep the aggregate hash-based.
-    counts = keyed.groupBy(*key_cols, *bucket_cols, *[f"_b{i}_v" for i in range(len(buckets))]).agg(
-        F.count(F.lit(1)).alias("_cnt"))
+    counts = keyed.groupBy(*key_cols, *bucket_cols, *value_cols).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*key_cols).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*key_cols, *bucket_cols,
                             F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))

@@ -31,35 +31,50 @@ ASSERTIONS = (
 )
 
 
+def _model_pass(df: DataFrame, model: str, checks: list[tuple[str, str]]) -> DataFrame:
+    """Evaluate a model's not_null, unique and accepted_values checks in one grouped pass.
+
+    The checked columns are unpivoted to (column, value) and grouped once;
+    each value's count gives NULL rows, repeated values and unexpected values
+    per column. Partial aggregation keeps a hot value from piling into one task.
+    """
+    cols = sorted({c for c, _ in checks})
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])).alias("_p"))
+    per_value = pairs.groupBy("_p.column_name", "_p.value").agg(F.count(F.lit(1)).alias("_n"))
+    per_col = per_value.groupBy("column_name").agg(
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("not_null"),
+        F.count_if(F.col("value").isNotNull() & (F.col("_n") > 1)).alias("unique"),
+        F.coalesce(F.sum(F.when(F.col("value").isNotNull() & ~F.col("value").isin(list(CUSTOMER_TYPES)),
+                                F.col("_n"))), F.lit(0)).alias("accepted_values"))
+    wanted = F.array(*[F.struct(F.lit(c).alias("c"), F.lit(k).alias("k")) for c, k in checks])
+    picked = per_col.select("*", F.explode(wanted).alias("_w")).where(F.col("_w.c") == F.col("column_name"))
+    return picked.select(F.lit(model).alias("model"), "column_name", F.col("_w.k").alias("check"),
+                         F.expr("CASE _w.k WHEN 'not_null' THEN not_null WHEN 'unique' THEN `unique` "
+                                "ELSE accepted_values END").alias("failures"))
+
+
 def assertion_failures(models: Models) -> DataFrame:
     """One row per assertion: model, column_name, check, failures, status.
 
-    not_null and unique on one column share one grouped pass; each
-    relationship check is one anti join; the 22 results are unioned.
+    Each model's column checks share one grouped pass; each relationship
+    check is one anti join; the 22 results are unioned.
     """
     parts: list[DataFrame] = []
+    per_model: dict[str, list[tuple[str, str]]] = {}
     for model, column, checks in ASSERTIONS:
-        df = getattr(models, model)
-        plain = [c for c in checks if c in ("not_null", "unique")]
-        if plain:
-            counts = q.column_checks(df.select(column), column, unique="unique" in plain)
-            for c in plain:
-                parts.append(counts.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                                           F.lit(c).alias("check"),
-                                           F.col("nulls" if c == "not_null" else "repeats").alias("failures")))
         for c in checks:
             if c.startswith("relationships:"):
                 parent_model, field = c.split(":", 1)[1].split(".")
-                bad = q.check_relationships(df.select(column), column,
+                bad = q.check_relationships(getattr(models, model).select(column), column,
                                             getattr(models, parent_model), field)
                 parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
                     F.lit(model).alias("model"), F.lit(column).alias("column_name"),
                     F.lit("relationships").alias("check"), "failures"))
-            elif c == "accepted_values":
-                bad = q.check_accepted_values(df, column, CUSTOMER_TYPES)
-                parts.append(bad.agg(F.coalesce(F.sum("n_records"), F.lit(0)).alias("failures")).select(
-                    F.lit(model).alias("model"), F.lit(column).alias("column_name"),
-                    F.lit("accepted_values").alias("check"), "failures"))
+            else:
+                per_model.setdefault(model, []).append((column, c))
+    for model, checks in per_model.items():
+        parts.append(_model_pass(getattr(models, model), model, checks))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

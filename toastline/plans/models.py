@@ -8,6 +8,7 @@ every model as a table, which is what a scheduled run does.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,12 +93,16 @@ class Models:
         return m.gold_customers(self.bronze_customers, self.silver_orders)
 
 
-# Models in build order, as written by a full build.
-BUILD_ORDER = (
-    "bronze_customers", "bronze_locations", "bronze_order_items", "bronze_orders", "bronze_products",
-    "bronze_supplies", "silver_locations", "silver_products", "silver_supplies", "silver_order_items",
-    "silver_orders", "gold_customers",
+# Models in build order, in waves: the models of one wave depend only on earlier waves.
+BUILD_WAVES = (
+    ("bronze_customers", "bronze_locations", "bronze_order_items", "bronze_orders", "bronze_products",
+     "bronze_supplies"),
+    ("silver_locations", "silver_products", "silver_supplies"),
+    ("silver_order_items",),
+    ("silver_orders",),
+    ("gold_customers",),
 )
+BUILD_ORDER = tuple(m for wave in BUILD_WAVES for m in wave)
 
 
 def build_models(raw: RawTables, table_root: str | None = None, money_rule: str = "exact",
@@ -105,19 +110,33 @@ def build_models(raw: RawTables, table_root: str | None = None, money_rule: str
                  spine_days: int = DEFAULT_DAYS) -> Models:
     """Write every model as a table in dependency order, replacing earlier contents.
 
-    Each model is read back from its written table before the next one uses
-    it, so downstream models start from stored data instead of recomputing the
-    whole lineage (and a lost executor only re-runs the current model).
+    Each model is read back from its written table before later models use
+    it, so they start from stored data instead of recomputing the lineage
+    (and a lost executor only re-runs the current model). Independent models
+    of one wave are written by concurrent Spark jobs.
     Returns a `Models` whose properties are the written tables.
     """
     built = Models(raw, money_rule, day_rule)
-    for name in BUILD_ORDER:
-        # Properties are cached per instance: replacing an entry with its stored
-        # table makes every later model read that table instead of its lineage.
-        built.__dict__[name] = write_table(getattr(built, name), name, table_root)
     spark = raw.orders.sparkSession
-    built.__dict__["time_spine"] = write_table(time_spine(spark, spine_start, spine_days),
-                                               "metricflow_time_spine", table_root)
+
+    def store(name: str) -> DataFrame:
+        if name == "metricflow_time_spine":
+            return write_table(time_spine(spark, spine_start, spine_days), name, table_root)
+        return write_table(getattr(built, name), name, table_root)
+
+    for i, wave in enumerate(BUILD_WAVES):
+        names = list(wave) + (["metricflow_time_spine"] if i == 0 else [])
+        # Build the lazy plans on this thread; only the writes run concurrently.
+        for name in wave:
+            getattr(built, name)
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            stored = dict(zip(names, pool.map(store, names)))
+        # Properties are cached per instance: replacing an entry with its stored table makes
+        # every later model read that table instead of its lineage.
+        for name in wave:
+            built.__dict__[name] = stored[name]
+        if i == 0:
+            built.__dict__["time_spine"] = stored["metricflow_time_spine"]
     return built
 
 

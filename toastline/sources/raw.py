@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,39 +15,40 @@ def table_path(root: str, name: str) -> str:
 def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one raw table from `<root>/<name>.parquet` with its declared schema.
 
-    The declared schema is applied as a projection with casts so that column
-    pruning and filter pushdown still reach the Parquet scan.
+    The schema is given to the reader, so planning reads no file footers, and
+    column pruning and filter pushdown reach the Parquet scan.
     """
-    schema = RAW_SCHEMAS[name]
-    df = spark.read.parquet(table_path(root, name))
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-@dataclass(frozen=True)
 class RawTables:
-    customers: DataFrame
-    orders: DataFrame
-    items: DataFrame
-    stores: DataFrame
-    products: DataFrame
-    supplies: DataFrame
+    """The six raw tables of one extract folder, each scanned only when first used."""
+
+    NAMES = {"customers": "raw_customers", "orders": "raw_orders", "items": "raw_items",
+             "stores": "raw_stores", "products": "raw_products", "supplies": "raw_supplies"}
+
+    def __init__(self, spark: SparkSession | None = None, root: str | None = None, **frames: DataFrame):
+        self._spark, self._root = spark, root
+        self._frames: dict[str, DataFrame] = dict(frames)
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "RawTables":
-        return cls(
-            customers=read_raw(spark, root, "raw_customers"),
-            orders=read_raw(spark, root, "raw_orders"),
-            items=read_raw(spark, root, "raw_items"),
-            stores=read_raw(spark, root, "raw_stores"),
-            products=read_raw(spark, root, "raw_products"),
-            supplies=read_raw(spark, root, "raw_supplies"),
-        )
+        return cls(spark, root)
+
+    def _get(self, attr: str) -> DataFrame:
+        if attr not in self._frames:
+            self._frames[attr] = read_raw(self._spark, self._root, self.NAMES[attr])
+        return self._frames[attr]
+
+    customers = property(lambda self: self._get("customers"))
+    orders = property(lambda self: self._get("orders"))
+    items = property(lambda self: self._get("items"))
+    stores = property(lambda self: self._get("stores"))
+    products = property(lambda self: self._get("products"))
+    supplies = property(lambda self: self._get("supplies"))
 
     def by_name(self) -> dict[str, DataFrame]:
-        return {
-            "raw_customers": self.customers, "raw_orders": self.orders, "raw_items": self.items,
-            "raw_stores": self.stores, "raw_products": self.products, "raw_supplies": self.supplies,
-        }
+        return {name: self._get(attr) for attr, name in self.NAMES.items()}
 
 
 class HeaderMismatch(ValueError):
