@@ -72,8 +72,8 @@ def customer_order_number(orders: DataFrame) -> DataFrame:
         name="customer_order_number")
 
 
-def silver_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """One row per bronze order row with item totals, food/drink flags and customer order number."""
+def orders_with_item_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """One row per bronze order row with item totals and food/drink flags (no order number)."""
     summary = order_item_summary(order_items).where(F.col("order_id").isNotNull()) \
         .withColumnRenamed("order_id", "_sid")
     joined = orders.join(summary, orders.order_id == summary._sid, "left").drop("_sid")
@@ -82,7 +82,12 @@ def silver_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
         "count_order_items",
         positive_flag("count_food_items").alias("is_food_order"),
         positive_flag("count_drink_items").alias("is_drink_order"))
-    return customer_order_number(flagged)
+    return flagged
+
+
+def silver_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """One row per bronze order row with item totals, food/drink flags and customer order number."""
+    return customer_order_number(orders_with_item_totals(orders, order_items))
 
 
 def customer_order_summary(orders: DataFrame) -> DataFrame:
@@ -100,9 +105,12 @@ def customer_order_summary(orders: DataFrame) -> DataFrame:
              "lifetime_spend")
 
 
-def gold_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every customer row with lifetime order count, first/last order day, spend and new/returning."""
-    summary = customer_order_summary(orders).where(F.col("customer_id").isNotNull()) \
+def gold_customers(customers: DataFrame, summary: DataFrame) -> DataFrame:
+    """Every customer row with lifetime order count, first/last order day, spend and new/returning.
+
+    `summary` is `customer_order_summary` of the orders; a NULL customer id never matches.
+    """
+    summary = summary.where(F.col("customer_id").isNotNull()) \
         .withColumnRenamed("customer_id", "_sid").drop("is_repeat_buyer")
     joined = customers.join(summary, customers.customer_id == summary._sid, "left").drop("_sid")
     return joined.select("customer_id", "customer_name", "count_lifetime_orders", "first_ordered_at",

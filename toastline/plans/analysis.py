@@ -66,7 +66,8 @@ def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     Orders collapse to distinct (customer, month) first, so a customer with a
     huge share of orders contributes one row per month it was active.
     """
-    orders = Models.load(spark, root).silver_orders.where(
+    # Customer, day and rows of the order mart are those of bronze orders.
+    orders = Models.load(spark, root).bronze_orders.where(
         F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
     active = orders.select("customer_id", month_start("ordered_at").alias("month")).distinct()
     cohorts = active.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
@@ -88,7 +89,7 @@ def customer_rfm_segments(spark: SparkSession, root: str, as_of: dt.date = DEFAU
     Scores come from competition ranks over all customers, computed by a
     bucketed distributed rank rather than one globally ordered partition.
     """
-    orders = Models.load(spark, root).silver_orders.where(
+    orders = Models.load(spark, root).bronze_orders.where(
         F.col("customer_id").isNotNull() & F.col("ordered_at").isNotNull())
     per = orders.groupBy("customer_id").agg(
         F.datediff(F.lit(as_of), F.max("ordered_at")).alias("recency_days"),

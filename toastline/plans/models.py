@@ -80,17 +80,26 @@ class Models:
     def order_item_summary(self) -> DataFrame:
         return m.order_item_summary(self.silver_order_items)
 
+    @cached_property
+    def orders_with_item_totals(self) -> DataFrame:
+        """The order mart without customer order numbers, for metrics that do not use them."""
+        return m.orders_with_item_totals(self.bronze_orders, self.silver_order_items)
+
     @cached_property
     def silver_orders(self) -> DataFrame:
+        if "orders_with_item_totals" in self.__dict__:
+            return m.customer_order_number(self.orders_with_item_totals)
         return m.silver_orders(self.bronze_orders, self.silver_order_items)
 
     @cached_property
     def customer_order_summary(self) -> DataFrame:
-        return m.customer_order_summary(self.silver_orders)
+        # The order mart has exactly the bronze order rows and the summary reads only bronze
+        # columns, so it is taken from bronze orders: no item join and no order numbering needed.
+        return m.customer_order_summary(self.bronze_orders)
 
     @cached_property
     def gold_customers(self) -> DataFrame:
-        return m.gold_customers(self.bronze_customers, self.silver_orders)
+        return m.gold_customers(self.bronze_customers, self.customer_order_summary)
 
 
 # Models in build order, in waves: the models of one wave depend only on earlier waves.

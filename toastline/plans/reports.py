@@ -63,7 +63,7 @@ def customer_order_metrics_export(spark: SparkSession, root: str,
 # ---- single metrics ----
 
 def order_cost_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return mx.metrics_by_time(Models.load(spark, root).silver_orders, "ordered_at", "day",
+    return mx.metrics_by_time(Models.load(spark, root).orders_with_item_totals, "ordered_at", "day",
                               order_cost=mx.order_cost())
 
 
@@ -91,7 +91,7 @@ def revenue_growth_mom(spark: SparkSession, root: str) -> DataFrame:
 def order_gross_profit_by_month(spark: SparkSession, root: str) -> DataFrame:
     models = Models.load(spark, root)
     rev = mx.metrics_by_time(models.silver_order_items, "ordered_at", "month", revenue=mx.revenue())
-    cost = mx.metrics_by_time(models.silver_orders, "ordered_at", "month", order_cost=mx.order_cost())
+    cost = mx.metrics_by_time(models.orders_with_item_totals, "ordered_at", "month", order_cost=mx.order_cost())
     both = mx.align_metrics(rev, cost, ["metric_time"])
     return both.select("metric_time", "revenue", "order_cost",
                        (F.col("revenue") - F.col("order_cost")).cast("decimal(38,2)").alias("order_gross_profit"))
@@ -126,7 +126,8 @@ def daily_revenue_calendar_filled(spark: SparkSession, root: str) -> DataFrame:
 
 
 def large_orders_by_day(spark: SparkSession, root: str) -> DataFrame:
-    return mx.metrics_by_time(Models.load(spark, root).silver_orders, "ordered_at", "day",
+    # Order rows and totals of the order mart are those of bronze orders.
+    return mx.metrics_by_time(Models.load(spark, root).bronze_orders, "ordered_at", "day",
                               large_orders=mx.large_orders())
 
 
