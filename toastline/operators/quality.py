@@ -24,10 +24,27 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_records")).where(F.col("n_records") > 1))
 
 
-def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent value (exact text)."""
+def unmatched_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Distinct non-NULL child keys with no parent value (exact text), with their child row counts.
+
+    Child rows are counted per key before the anti join, so a key held by a
+    large share of the rows is one row when it meets the parent keys.
+    """
     keys = parent.select(F.col(field).alias("_pk")).where(F.col("_pk").isNotNull())
-    return child.where(F.col(column).isNotNull()).join(keys, F.col(column) == F.col("_pk"), "left_anti")
+    counts = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_ck")).agg(
+        F.count(F.lit(1)).alias("_rows"))
+    return counts.join(keys, F.col("_ck") == F.col("_pk"), "left_anti")
+
+
+def check_relationships(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    """Child rows whose non-NULL key matches no parent value (exact text).
+
+    The few failing keys are found on distinct keys first and then pick their
+    rows with a semi join; Spark broadcasts that key set when it has measured
+    it small, so the child rows need not be shuffled.
+    """
+    bad = unmatched_keys(child, column, parent, field).select("_ck")
+    return child.join(bad, F.col(column) == F.col("_ck"), "left_semi")
 
 
 def check_accepted_values(df: DataFrame, column: str, values: Sequence[str]) -> DataFrame:

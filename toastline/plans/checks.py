@@ -66,9 +66,9 @@ def assertion_failures(models: Models) -> DataFrame:
         for c in checks:
             if c.startswith("relationships:"):
                 parent_model, field = c.split(":", 1)[1].split(".")
-                bad = q.check_relationships(getattr(models, model).select(column), column,
-                                            getattr(models, parent_model), field)
-                parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
+                bad = q.unmatched_keys(getattr(models, model).select(column), column,
+                                       getattr(models, parent_model), field)
+                parts.append(bad.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures")).select(
                     F.lit(model).alias("model"), F.lit(column).alias("column_name"),
                     F.lit("relationships").alias("check"), "failures"))
             else:

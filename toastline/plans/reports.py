@@ -219,10 +219,39 @@ def revenue_by_product_type_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_by_customer_type_month(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, value and first orders per month and customer label (new or returning).
+
+    Orders are summed per (customer, month) before the label is attached: the
+    measures are additive, and a customer holding a large share of all orders
+    becomes one row per month instead of a hot join key. Each matching customer
+    row repeats the sums, as a row-level join would; no match gives a NULL label.
+    """
     models = Models.load(spark, root)
+    per = models.silver_orders.groupBy("customer_id", period_start("ordered_at", "month").alias("metric_time")).agg(
+        mx.order_count().alias("orders"), mx.order_total().alias("order_total"),
+        mx.new_customer_orders().alias("first_orders"))
     ctype = models.gold_customers.select(F.col("customer_id").alias("_cid"), "customer_type")
-    orders = models.silver_orders
-    paired = orders.join(ctype, orders.customer_id == ctype._cid, "left")
-    return mx.metrics_by(paired, ["customer_type", period_start("ordered_at", "month").alias("metric_time")],
-                         orders=mx.order_count(), order_total=mx.order_total(),
-                         first_orders=mx.new_customer_orders())
+    paired = per.join(ctype, per.customer_id == ctype._cid, "left")
+    out = paired.groupBy("customer_type", "metric_time").agg(
+        F.sum("orders").alias("orders"), F.sum("order_total").alias("order_total"),
+        F.sum("first_orders").alias("first_orders"))
+    return _cast(out, {"orders": "bigint", "order_total": "decimal(26,2)", "first_orders": "bigint"})
+
+
+def supply_cost_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Cost of each supply consumed by the items sold, per month of the order day.
+
+    Items are counted per (product, month) first; only those counts meet the
+    supply rows of each product, so the large side never repeats per supply.
+    Repeated supply rows count each time, as in the product cost total.
+    """
+    models = Models.load(spark, root)
+    sold = models.silver_order_items.where(F.col("ordered_at").isNotNull() & F.col("product_id").isNotNull()) \
+        .groupBy("product_id", period_start("ordered_at", "month").alias("metric_time")).agg(
+            F.count(F.lit(1)).alias("_units"))
+    supplies = models.bronze_supplies.select(F.col("product_id").alias("_pid"), "supply_id", "supply_name",
+                                             "supply_cost", "is_perishable_supply")
+    used = sold.join(supplies, sold.product_id == supplies._pid, "inner")
+    return used.groupBy("metric_time", "supply_id").agg(
+        F.sum("_units").alias("units_used"),
+        F.sum(F.col("supply_cost") * F.col("_units")).cast("decimal(38,2)").alias("supply_cost"))

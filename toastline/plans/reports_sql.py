@@ -166,3 +166,11 @@ SELECT g.customer_type, CAST(date_trunc('month', o.ordered_at) AS DATE) AS metri
 FROM silver_orders o LEFT JOIN gold_customers g ON o.customer_id = g.customer_id
 GROUP BY 1, 2
 """
+
+SUPPLY_COST_BY_MONTH_SQL = W + """
+SELECT CAST(date_trunc('month', i.ordered_at) AS DATE) AS metric_time, s.supply_id,
+       CAST(count(*) AS BIGINT) AS units_used, CAST(sum(s.supply_cost) AS DECIMAL(38,2)) AS supply_cost
+FROM silver_order_items i JOIN bronze_supplies s ON s.product_id = i.product_id
+WHERE i.ordered_at IS NOT NULL AND i.product_id IS NOT NULL
+GROUP BY 1, 2
+"""
