@@ -189,18 +189,23 @@ QUARANTINE_REASONS = ("null_customer", "unknown_customer", "unknown_store", "nul
 
 
 def order_quarantine_reasons(orders: DataFrame, customers: DataFrame, stores: DataFrame) -> DataFrame:
-    """Raw orders with `reasons`: the sorted list of validation rules each row breaks."""
-    cust = customers.select(F.col("id").alias("_cust")).where(F.col("_cust").isNotNull()).distinct()
-    store = stores.select(F.col("id").alias("_store")).where(F.col("_store").isNotNull()).distinct()
-    versions = (orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_copies")))
+    """Distinct raw order rows with `_copies` and `reasons`: the sorted rules each row breaks.
+
+    Unknown customer and store ids are found on distinct keys first (a hot
+    customer id is one row there); the rows then meet only that small set of
+    failing keys, which Spark broadcasts when it has measured it small.
+    """
+    versions = orders.groupBy(*orders.columns).agg(F.count(F.lit(1)).alias("_copies"))
     ids = versions.groupBy(F.col("id").alias("_rid")).agg(F.count(F.lit(1)).alias("_versions"))
+    bad_cust = q.unmatched_keys(versions, "customer", customers, "id").select(F.col("_ck").alias("_bad_cust"))
+    bad_store = q.unmatched_keys(versions, "store_id", stores, "id").select(F.col("_ck").alias("_bad_store"))
     t = (versions.join(ids, F.col("id").eqNullSafe(F.col("_rid")), "left")
-         .join(cust, F.col("customer") == F.col("_cust"), "left")
-         .join(store, F.col("store_id") == F.col("_store"), "left"))
+         .join(bad_cust, F.col("customer") == F.col("_bad_cust"), "left")
+         .join(bad_store, F.col("store_id") == F.col("_bad_store"), "left"))
     rules = {
         "null_customer": F.col("customer").isNull(),
-        "unknown_customer": F.col("customer").isNotNull() & F.col("_cust").isNull(),
-        "unknown_store": F.col("_store").isNull(),
+        "unknown_customer": F.col("_bad_cust").isNotNull(),
+        "unknown_store": F.col("store_id").isNull() | F.col("_bad_store").isNotNull(),
         "null_ordered_at": F.col("ordered_at").isNull(),
         "null_amount": F.col("subtotal").isNull() | F.col("tax_paid").isNull() | F.col("order_total").isNull(),
         "total_mismatch": F.coalesce(F.col("order_total") != F.col("subtotal") + F.col("tax_paid"), F.lit(False)),
