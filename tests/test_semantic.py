@@ -3,7 +3,7 @@
 from conftest import data_dir
 from toastline.plans import reports
 from toastline.plans.models import Models
-from toastline.plans.semantic import metric_frame
+from toastline.plans.semantic import cumulative_frame, growth_frame, metric_frame
 
 
 def _rows(df, cols):
@@ -31,3 +31,27 @@ def test_revenue_sliced_by_location_sums_to_total(spark):
     by_store = metric_frame(models, ["revenue"], by=["location_id"])
     total = metric_frame(models, ["revenue"])
     assert sum(r.revenue or 0 for r in by_store.collect()) == total.first().revenue
+
+
+def test_growth_matches_monthly_report(spark):
+    root = data_dir("odd")
+    named = growth_frame(Models.load(spark, root), "revenue", "month")
+    got = _rows(named, ["metric_time", "revenue", "revenue_prev", "revenue_growth"])
+    expected = _rows(reports.revenue_growth_mom(spark, root),
+                     ["metric_time", "revenue", "revenue_prev_month", "revenue_growth_mom"])
+    assert got == expected
+
+
+def test_cumulative_per_store_ends_at_store_total(spark):
+    root = data_dir("sf0.001")
+    models = Models.load(spark, root)
+    cum = cumulative_frame(models, "order_total", "month", ["location_id"]).collect()
+    last = {}
+    for r in sorted(cum, key=lambda r: r.metric_time):
+        last[r.location_id] = r.cumulative_order_total
+    totals = {r.location_id: r.order_total for r in
+              metric_frame(models, ["order_total"], by=["location_id"]).collect()}
+    dated = {r.location_id: r.order_total for r in models.silver_orders.where("ordered_at IS NOT NULL")
+             .groupBy("location_id").agg({"order_total": "sum"}).withColumnRenamed("sum(order_total)", "order_total")
+             .collect()}
+    assert last == dated and set(last) <= set(totals)

@@ -120,16 +120,22 @@ def ratio(num: str, den: str) -> Column:
 
 
 def prior_period(series: DataFrame, value: str, months: int = 1, time_col: str = "metric_time",
-                 name: str | None = None) -> DataFrame:
+                 name: str | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Attach the value of the period exactly `months` calendar months earlier (NULL when absent).
 
-    Looks back from each period: a missing earlier period gives NULL rather
-    than carrying an older value over a gap.
+    Looks back from each period (per `by` group, NULLs matching NULLs): a
+    missing earlier period gives NULL rather than carrying an older value over
+    a gap. At day grain the 29th to 31st of a month look back to the last day
+    of a shorter month, as calendar month arithmetic does.
     """
     name = name or f"{value}_prev"
-    prev = series.select(F.col(time_col).alias("_pt"), F.col(value).alias(name))
+    prev = series.select(F.col(time_col).alias("_pt"), *[F.col(b).alias(f"_pb_{b}") for b in by],
+                         F.col(value).alias(name))
     cur = series.withColumn("_want", F.add_months(F.col(time_col), -months))
-    return cur.join(prev, cur._want == prev._pt, "left").drop("_want", "_pt")
+    cond = cur._want == prev._pt
+    for b in by:
+        cond = cond & cur[b].eqNullSafe(prev[f"_pb_{b}"])
+    return cur.join(prev, cond, "left").drop("_want", "_pt", *[f"_pb_{b}" for b in by])
 
 
 def align_metrics(left: DataFrame, right: DataFrame, by: Sequence[str]) -> DataFrame:

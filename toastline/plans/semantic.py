@@ -109,3 +109,30 @@ def metric_frame(models: Models, names: Sequence[str], grain: str | None = None,
     for f in frames[1:]:
         out = mx.align_metrics(out, f, keys) if keys else out.join(f)
     return out.select(*keys, *[(DERIVED[n][1]() if n in DERIVED else F.col(n)).alias(n) for n in names])
+
+
+def growth_frame(models: Models, metric: str = "revenue", grain: str = "month", by: Sequence[str] = (),
+                 months: int = 1) -> DataFrame:
+    """Percentage change of a metric against the same group `months` calendar months earlier.
+
+    Works at day or month grain; each period looks back to its own earlier
+    period, and a missing one gives NULL.
+    """
+    if grain not in ("day", "month"):
+        raise ValueError("growth against earlier months is defined at day or month grain")
+    series = metric_frame(models, [metric], grain, by).where(F.col("metric_time").isNotNull())
+    prev = f"{metric}_prev"
+    with_prev = mx.prior_period(series, metric, months, name=prev, by=by)
+    growth = F.try_divide(((F.col(metric) - F.col(prev)) * 100).cast("double"),
+                          F.when(F.col(prev) != 0, F.col(prev).cast("double")))
+    return with_prev.select("metric_time", *by, metric, prev, growth.alias(f"{metric}_growth"))
+
+
+def cumulative_frame(models: Models, metric: str = "revenue", grain: str = "day",
+                     by: Sequence[str] = ()) -> DataFrame:
+    """All-time running total of an additive metric per group, at the end of each period with data.
+
+    The running sum runs over one row per (group, period), after aggregation.
+    """
+    series = metric_frame(models, [metric], grain, by).where(F.col("metric_time").isNotNull())
+    return mx.running_total(series, metric, "metric_time", by, name=f"cumulative_{metric}")
