@@ -36,17 +36,23 @@ def store_monthly_scorecard(spark: SparkSession, root: str) -> DataFrame:
 def product_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per product sold: units, revenue, supply cost, margin and its competition rank by revenue.
 
-    The rank runs over one row per product (catalog-sized), after aggregation.
+    The whole-history rank uses the bucketed distributed rank, so no single
+    task orders every product; products without revenue rank after all others.
     """
     items = Models.load(spark, root).silver_order_items.where(F.col("product_id").isNotNull())
     per = items.groupBy("product_id").agg(
         F.first("product_name", ignorenulls=True).alias("product_name"), F.count(F.lit(1)).alias("units"),
         mx.revenue().alias("revenue"), F.sum("supply_cost").alias("supply_cost"))
+    # One row per product, read by the rank passes: store it once instead of recomputing the mart.
+    per = cut_lineage(per)
     margin = (F.col("revenue") - F.col("supply_cost")).cast("decimal(37,2)")
-    ranked = per.withColumn("revenue_rank", F.rank().over(Window.orderBy(F.col("revenue").desc_nulls_last())))
+    ranked = with_ranks(per, "product_id", {"_rank": (F.col("revenue"), True)})
+    # Products without revenue share the rank after the last ranked one.
+    ranked_n = per.agg(F.count("revenue").alias("_n")).withColumn("_k", F.lit(1))
+    ranked = ranked.withColumn("_k", F.lit(1)).join(ranked_n, "_k")
+    rank = F.coalesce(F.col("_rank"), F.col("_n") + 1).cast("int")
     return ranked.select("product_id", "product_name", "units", "revenue", "supply_cost", margin.alias("margin"),
-                         safe_ratio(margin, F.col("revenue")).alias("margin_pct"),
-                         F.col("revenue_rank").cast("int").alias("revenue_rank"))
+                         safe_ratio(margin, F.col("revenue")).alias("margin_pct"), rank.alias("revenue_rank"))
 
 
 def top_products_by_month(spark: SparkSession, root: str, top: int = 5) -> DataFrame:

@@ -8,6 +8,8 @@ machine-local temporary folder chosen by the library.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for; applied only where the session leaves them unset.
@@ -62,11 +64,14 @@ def default_table_root(spark: SparkSession) -> str:
     return warehouse_root(spark) + "/toastline"
 
 
-def cut_lineage(df):
-    """Materialize `df` in the shared checkpoint folder and return a DataFrame reading it.
+def cut_lineage(df, name: str = "stored"):
+    """Write `df` once under the shared checkpoint folder and return a DataFrame reading it.
 
-    Used where a small intermediate result feeds several later branches, so the
-    upstream plan runs once and a lost executor does not recompute it.
+    Used where an intermediate result feeds several later branches or rounds,
+    so the upstream plan runs once and a lost executor does not recompute it.
+    Unlike an RDD checkpoint, the write computes the rows a single time.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/_stored/{name}-{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
