@@ -36,6 +36,16 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def shuffle_partitions_for(input_bytes: int, bytes_per_partition: int = 256 * 1024 * 1024,
+                           minimum: int = 200) -> int:
+    """Shuffle partitions for an input of `input_bytes`: about `bytes_per_partition` each.
+
+    Adaptive execution coalesces partitions that turn out small, so erring
+    high costs little while erring low makes tasks spill.
+    """
+    return max(minimum, -(-input_bytes // bytes_per_partition))
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the session (`spark.checkpoint.dir`).
 
