@@ -65,3 +65,9 @@ def test_name_normal_form():
     assert normalize_name_text("Straße") == "straße"
     assert normalize_name_text("José") != normalize_name_text("Jose")
     assert normalize_name_text(" \t ") == ""
+
+
+def test_shuffle_partition_sizing():
+    from toastline.session import shuffle_partitions_for
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 409600

@@ -12,7 +12,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are tuned for; applied only where the session leaves them unset.
+# Settings the jobs are tuned for; applied only where the session leaves them unset (the adaptive
+# execution settings are on by default in current Spark and are listed to state the dependency).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -29,7 +30,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply RECOMMENDED_CONF to keys the session has not set (static keys are skipped)."""
     for key, value in RECOMMENDED_CONF.items():
         try:
-            if spark.conf.get(key, None) is None or key.startswith("spark.sql.adaptive"):
+            if spark.conf.get(key, None) is None:
                 spark.conf.set(key, value)
         except Exception:  # a static setting fixed at session start; keep the session's value
             pass
