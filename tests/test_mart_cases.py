@@ -112,3 +112,16 @@ def test_connected_components_brute_force(spark):
     df = spark.createDataFrame(edges, "src string, dst string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "x": "x", "y": "x", "z": "x"}
+
+
+def test_salted_left_join_equals_plain_left_join(spark):
+    from toastline.operators.joins import salted_left_join
+    left = spark.createDataFrame([("hot", i) for i in range(400)] + [("a", 1), ("b", 2), (None, 3), (None, 4)],
+                                 "k string, v int")
+    right = spark.createDataFrame([("hot", "H"), ("hot", "H2"), ("a", "A"), ("c", "C"), (None, "N")],
+                                  "k string, label string")
+    got = sorted(map(tuple, salted_left_join(left, right, "k", buckets=8, hot_share=0.1).collect()), key=repr)
+    plain = left.join(right.where(F.col("k").isNotNull()).withColumnRenamed("k", "_k"),
+                      F.col("k") == F.col("_k"), "left").drop("_k")
+    assert got == sorted(map(tuple, plain.collect()), key=repr)
+    assert len(got) == 800 + 1 + 1 + 2

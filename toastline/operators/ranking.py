@@ -37,9 +37,9 @@ def value_ranks(values: DataFrame, value: str, by: Sequence[str] = (), buckets:
         cuts = vc.groupBy(*by).agg(*aggs)
         keyed = vc.join(cuts, by)
     else:
-        # A single-row aggregate attached with an equi-join on a constant key (broadcast of one row).
-        cuts = vc.agg(*aggs).withColumn("_k", F.lit(1))
-        keyed = vc.withColumn("_k", F.lit(1)).join(cuts, "_k").drop("_k")
+        # One row of cut points and count, read as a scalar subquery (computed once, no join).
+        cuts = vc.agg(F.struct(*aggs)).scalar()
+        keyed = vc.select("*", cuts.getField("_cuts").alias("_cuts"), cuts.getField("n").alias("n"))
     bucketed = keyed.withColumn("_b", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(value))))
     totals = bucketed.groupBy(*by, "_b").agg(F.sum("_c").alias("_bt"))
     offsets = totals.select(*by, "_b", F.coalesce(F.sum("_bt").over(

@@ -34,9 +34,8 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float) -> DataFrame:
     the reused aggregate exchange means the table is not read twice.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total")).withColumn("_k", F.lit(1))
-    # The one-row total is attached with an equi-join on a constant key (a broadcast of one row).
-    j = counts.withColumn("_k", F.lit(1)).join(total, "_k")
+    # The total is a scalar subquery over the per-key counts (the exchange is reused).
+    j = counts.withColumn("_total", counts.agg(F.sum("_n")).scalar())
     return j.where(F.col("_n") >= F.lit(min_share) * F.col("_total")).select(
         key, F.col("_n").cast("double").alias("units_estimate"),
         (F.col("_n") / F.col("_total")).alias("share"))

@@ -48,9 +48,7 @@ def product_performance(spark: SparkSession, root: str) -> DataFrame:
     margin = (F.col("revenue") - F.col("supply_cost")).cast("decimal(37,2)")
     ranked = with_ranks(per, "product_id", {"_rank": (F.col("revenue"), True)})
     # Products without revenue share the rank after the last ranked one.
-    ranked_n = per.agg(F.count("revenue").alias("_n")).withColumn("_k", F.lit(1))
-    ranked = ranked.withColumn("_k", F.lit(1)).join(ranked_n, "_k")
-    rank = F.coalesce(F.col("_rank"), F.col("_n") + 1).cast("int")
+    rank = F.coalesce(F.col("_rank"), per.agg(F.count("revenue")).scalar() + 1).cast("int")
     return ranked.select("product_id", "product_name", "units", "revenue", "supply_cost", margin.alias("margin"),
                          safe_ratio(margin, F.col("revenue")).alias("margin_pct"), rank.alias("revenue_rank"))
 
@@ -141,12 +139,12 @@ def frequent_pairs(baskets: DataFrame, min_orders: int) -> DataFrame:
 
 def basket_pair_affinity(spark: SparkSession, root: str, min_orders: int = 5) -> DataFrame:
     baskets = order_baskets(RawTables.load(spark, root).items)
-    n_total = baskets.agg(F.count_distinct("order_id").alias("N")).withColumn("_k", F.lit(1))
+    n_total = baskets.agg(F.count_distinct("order_id")).scalar()
     per_sku = baskets.groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
     pairs = frequent_pairs(baskets, min_orders)
     na = per_sku.select(F.col("sku").alias("product_a"), F.col("n").alias("n_a"))
     nb = per_sku.select(F.col("sku").alias("product_b"), F.col("n").alias("n_b"))
-    j = (pairs.join(na, "product_a").join(nb, "product_b").withColumn("_k", F.lit(1)).join(n_total, "_k"))
+    j = pairs.join(na, "product_a").join(nb, "product_b").withColumn("N", n_total)
     support = F.col("orders_together") / F.col("N")
     return j.select("product_a", "product_b", "orders_together", support.alias("support"),
                     (F.col("orders_together") / F.col("n_a")).alias("confidence_a_b"),

@@ -148,13 +148,10 @@ def table_profile(name: str, df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.count("value").alias("distinct_count"),
         F.count_if(F.col("value").isNotNull() & (F.col("_n") > 1)).cast("bigint").alias("repeated_values"))
-    per_col = per_col.withColumn("_k", F.lit(1))
-    total = total.withColumn("_k", F.lit(1))
-    dup = dup.withColumn("_k", F.lit(1))
-    # One-row table facts are attached with an equi-join on a constant key (a broadcast of one row).
-    return per_col.join(total, "_k").join(dup, "_k").select(
-        F.lit(name).alias("table_name"), "column_name", "row_count", "null_count", "distinct_count",
-        "repeated_values", "duplicate_rows")
+    # Table-level facts are scalar subqueries: computed once each, attached without a join.
+    return per_col.select(
+        F.lit(name).alias("table_name"), "column_name", total.scalar().alias("row_count"), "null_count",
+        "distinct_count", "repeated_values", dup.scalar().alias("duplicate_rows"))
 
 
 def raw_table_profile(spark: SparkSession, root: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from toastline.functions.dates import GRAINS, period_start
 from toastline.operators import metrics as mx
 from toastline.operators.calendar import calendar_from_bounds
+from toastline.operators.joins import salted_left_join
 from toastline.plans.models import Models
 from toastline.sources.tables import write_table
 
@@ -181,12 +182,14 @@ def enrich_order_items(models: Models) -> DataFrame:
 
     Customer type and store are attached at order grain first (orders are
     fewer than items), then items join that on order_id; every match repeats
-    the row, as the item-to-order-to-dimension chain does.
+    the row, as the item-to-order-to-dimension chain does. The customer join
+    salts hot customer ids, so one account's orders do not land in one task.
     """
     orders = models.bronze_orders.select("order_id", "customer_id", "location_id")
-    ctype = models.gold_customers.select(F.col("customer_id").alias("_cid"), "customer_type")
+    ctype = models.gold_customers.select("customer_id", "customer_type")
     locs = models.bronze_locations.select(F.col("location_id").alias("_lid"), "location_name", "tax_rate")
-    orders_ext = (orders.join(ctype, orders.customer_id == ctype._cid, "left").drop("_cid")
+    # A shared guest account can hold a large share of orders: its key is salted over many tasks.
+    orders_ext = (salted_left_join(orders, ctype, "customer_id")
                   .join(locs, F.col("location_id") == locs._lid, "left").drop("_lid"))
     items = models.silver_order_items.select("order_item_id", "order_id", "product_id", "ordered_at",
                                              "product_price", "is_food_item", "is_drink_item")
