@@ -73,8 +73,9 @@ class Models:
 
     @cached_property
     def silver_order_items(self) -> DataFrame:
-        return m.silver_order_items(self.bronze_order_items, self.bronze_orders, self.silver_products,
-                                    self.silver_supplies)
+        # The silver product and supply dimensions are copies of these bronze tables.
+        return m.silver_order_items(self.bronze_order_items, self.bronze_orders, self.bronze_products,
+                                    self.bronze_supplies)
 
     @cached_property
     def order_item_summary(self) -> DataFrame:
@@ -106,10 +107,8 @@ class Models:
 BUILD_WAVES = (
     ("bronze_customers", "bronze_locations", "bronze_order_items", "bronze_orders", "bronze_products",
      "bronze_supplies"),
-    ("silver_locations", "silver_products", "silver_supplies"),
-    ("silver_order_items",),
+    ("silver_locations", "silver_products", "silver_supplies", "silver_order_items", "gold_customers"),
     ("silver_orders",),
-    ("gold_customers",),
 )
 BUILD_ORDER = tuple(m for wave in BUILD_WAVES for m in wave)
 
