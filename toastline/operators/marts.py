@@ -61,9 +61,10 @@ ORDER_NUMBER_SORT = ("ordered_at", "order_id", "order_total_cents", "location_id
 def customer_order_number(orders: DataFrame) -> DataFrame:
     """Number each customer's orders from 1 by order day (NULL first), order id, then total.
 
-    Buckets are the order day and the first two characters of the order id,
-    which never decrease along that order, so a customer holding a large share
-    of all orders is numbered across many tasks.
+    Customers below 0.1% of all orders are numbered by one plain window. The
+    few larger ones (a shared guest account, NULL) are numbered over buckets of
+    the order day and the first two characters of the order id, which never
+    decrease along that order, so they spread across many tasks.
     """
     return number_within_groups(
         orders, ["customer_id"],

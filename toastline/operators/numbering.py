@@ -24,13 +24,36 @@ from pyspark.sql import functions as F
 
 
 def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                         buckets: Sequence[Column], name: str) -> DataFrame:
+                         buckets: Sequence[Column], name: str, hot_share: float | None = 0.001) -> DataFrame:
     """Add `name`: 1, 2, ... per group (NULL keys form one group) in `order`.
 
     `buckets` must be monotone in `order` (ascending, NULLs first): if row a
     sorts before row b within a group then a's bucket tuple is <= b's.
     Rows that tie on `order` get consecutive numbers in either order.
+
+    With `hot_share`, only groups holding at least that share of the rows (at
+    most 1 / hot_share groups, found by a partially aggregated count and
+    broadcast with that bound) take the bucketed path; all other groups are
+    numbered by one plain window, which costs a single shuffle.
     """
+    if hot_share is None:
+        return _bucketed_numbers(df, group, order, buckets, name)
+    flags = [F.col(g).isNull().alias(f"_h{i}_n") for i, g in enumerate(group)] + \
+        [F.coalesce(F.col(g).cast("string"), F.lit("")).alias(f"_h{i}_k") for i, g in enumerate(group)]
+    keys = [f"_h{i}_n" for i in range(len(group))] + [f"_h{i}_k" for i in range(len(group))]
+    keyed = df.select("*", *flags)
+    sizes = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = sizes.agg(F.sum("_n")).scalar()
+    hot = F.broadcast(sizes.where(F.col("_n") >= F.lit(hot_share) * total).select(*keys))
+    cold = keyed.join(hot, keys, "left_anti")
+    cold_numbered = cold.select(*df.columns, F.row_number().over(
+        Window.partitionBy(*group).orderBy(*order)).alias(name))
+    hot_rows = keyed.join(hot, keys, "left_semi").select(*df.columns)
+    return cold_numbered.unionByName(_bucketed_numbers(hot_rows, group, order, buckets, name))
+
+
+def _bucketed_numbers(df: DataFrame, group: Sequence[str], order: Sequence[Column],
+                      buckets: Sequence[Column], name: str) -> DataFrame:
     cols = list(df.columns)
     key_cols: list[str] = []
     extra = []
