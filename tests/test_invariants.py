@@ -47,3 +47,18 @@ def test_repartitioning_changes_nothing(spark):
         got_a = sorted(rows_of(getattr(a, name)), key=repr)
         got_b = sorted(rows_of(getattr(b, name)), key=repr)
         assert got_a == got_b, name
+
+
+def test_time_spine_and_orders_outside_it(spark):
+    import datetime as dt
+    import tempfile
+
+    from toastline.plans.models import time_spine_job
+    root = data_dir("sf0.001")
+    out = tempfile.mkdtemp(prefix="spine-")
+    spine = time_spine_job(spark, root, table_root=out)
+    days = [r.date_day for r in spine.orderBy("date_day").collect()]
+    assert len(days) == 3650 and days[0] == dt.date(2000, 1, 1) and days[-1] == dt.date(2009, 12, 28)
+    outside = spark.read.parquet(f"{out}/time_spine_orders_outside").first()[0]
+    dated = RawTables.load(spark, root).orders.where(F.col("ordered_at").isNotNull()).count()
+    assert outside == dated  # every order of these tables falls after the default calendar
