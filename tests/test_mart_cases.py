@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from toastline.operators import marts, metrics as mx, quality as q
+from toastline.operators import metrics as mx, quality as q
 from toastline.operators.bronze import bronze_locations
 from toastline.operators.graph import connected_components
 from toastline.operators.numbering import number_within_groups

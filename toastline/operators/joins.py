@@ -26,19 +26,6 @@ def left_join_spread_nulls(left: DataFrame, right: DataFrame, key: str, spread_b
     return joined.select(*[F.col(f"_l.{c}") for c in left.columns], *[F.col(f"_r.{c}") for c in r_cols])
 
 
-def null_safe_keys(cols: Sequence[str], prefix: str) -> list[Column]:
-    """Non-NULL stand-ins for possibly NULL grouping columns: value (coalesced) plus an is-NULL flag.
-
-    Joining or partitioning on these gives NULL-equals-NULL semantics with plain
-    equality, so a join and a following window share one hash partitioning.
-    """
-    out: list[Column] = []
-    for i, c in enumerate(cols):
-        out.append(F.col(c).isNull().alias(f"{prefix}{i}_n"))
-        out.append(F.col(c).alias(f"{prefix}{i}_v"))
-    return out
-
-
 def attach(fact: DataFrame, dimension: DataFrame, key: str, columns: Sequence[str],
            dim_key: str | None = None) -> DataFrame:
     """Left-join selected dimension columns to a fact on one key (exact text, NULL never matches).
