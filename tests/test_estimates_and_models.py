@@ -55,9 +55,21 @@ def test_heavy_hitters_exact_set(spark):
 
 
 def test_approx_median_rank(spark):
+    from decimal import Decimal
+
+    from toastline.plans.models import Models
     root = data_dir(SF)
-    for r in estimates.approx_median_revenue_by_month(spark, root).collect():
-        assert r.median_estimate is not None
+    prices = (Models.load(spark, root).silver_order_items
+              .where(F.col("ordered_at").isNotNull() & F.col("product_price").isNotNull())
+              .select(F.trunc("ordered_at", "month").alias("m"), "product_price").toPandas())
+    by_month = prices.groupby("m")["product_price"].apply(lambda s: np.sort(np.array([Decimal(x) for x in s])))
+    got = {r.metric_time: r.median_estimate for r in estimates.approx_median_revenue_by_month(spark, root).collect()}
+    assert set(got) == set(by_month.index)
+    for m, vals in by_month.items():
+        n = len(vals)
+        lo, hi = np.searchsorted(vals, got[m], "left") + 1, np.searchsorted(vals, got[m], "right")
+        assert vals[0] <= got[m] <= vals[-1]
+        assert lo - 0.01 * n - 1 <= (n + 1) / 2 <= hi + 0.01 * n + 1, (m, n, lo, hi)
 
 
 def _auc(y, s):
