@@ -105,6 +105,12 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * _Powers.down[starts])
 
 
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """Rolling hash of every run of `size` bytes; equal runs give equal hashes wherever they stand."""
+    starts = np.arange(max(len(data) - size + 1, 0))
+    return span_hashes(data, starts, starts + size)
+
+
 def words(block: Block, classes: np.ndarray, lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of a block in order, and bounds: text i has words[bounds[i]:bounds[i+1]]."""
     data = LOWER[block.data] if lower else block.data
