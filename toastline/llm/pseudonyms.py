@@ -145,11 +145,11 @@ def pseudonymize_text(text: str, key: bytes) -> tuple[str, list[str]]:
         local, domain, top = match.groups()
         return f"{permute_characters(local, key, 'local')}@{permute_characters(domain, key, 'domain')}{top}"
 
-    def iban(match: re.Match) -> str:
+    def iban(match: re.Match) -> str | None:
         plain = match[0].replace(" ", "")
         country, check, account = plain[:2], plain[2:4], plain[4:]
         if iban_digits(country, account) != check:
-            return match[0]
+            return None
         found.append("iban")
         account = permute_characters(account, key, country)
         return _like(match[0], country + iban_digits(country, account) + account)
@@ -161,8 +161,13 @@ def pseudonymize_text(text: str, key: bytes) -> tuple[str, list[str]]:
         found.append(new[0])
         return new[1]
 
-    # E-mail addresses go last, so that their new digits aren't taken for other numbers.
-    text = NUMBER.sub(number, IBAN.sub(iban, text))
+    # New bank accounts and, further on, e-mail addresses are never read again as other numbers.
+    parts, at = [], 0
+    for match in IBAN.finditer(text):
+        if new := iban(match):
+            parts += [NUMBER.sub(number, text[at:match.start()]), new]
+            at = match.end()
+    text = "".join([*parts, NUMBER.sub(number, text[at:])])
     return (EMAIL.sub(email, text) if "@" in text else text), found
 
 
