@@ -3,10 +3,11 @@
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from conftest import data_dir
+from data_folders import data_dir
 from toastline.plans import reports
 from toastline.plans.models import Models
 from toastline.sources.raw import RawTables
+from toastline.sources.tables import read_table
 
 
 def test_marts_keep_their_left_rows(spark):
@@ -59,6 +60,6 @@ def test_time_spine_and_orders_outside_it(spark):
     spine = time_spine_job(spark, root, table_root=out)
     days = [r.date_day for r in spine.orderBy("date_day").collect()]
     assert len(days) == 3650 and days[0] == dt.date(2000, 1, 1) and days[-1] == dt.date(2009, 12, 28)
-    outside = spark.read.parquet(f"{out}/time_spine_orders_outside").first()[0]
+    outside = read_table(spark, "time_spine_orders_outside", out).first()[0]
     dated = RawTables.load(spark, root).orders.where(F.col("ordered_at").isNotNull()).count()
     assert outside == dated  # every order of these tables falls after the default calendar

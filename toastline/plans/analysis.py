@@ -17,7 +17,7 @@ from toastline.operators.calendar import calendar_from_bounds
 from toastline.operators.ranking import with_ranks
 from toastline.plans.models import Models
 from toastline.session import cut_lineage
-from toastline.sources.raw import RawTables
+from toastline.sources.raw import RawTables, read_raw
 from toastline.sources.tables import write_table
 
 
@@ -251,23 +251,38 @@ def raw_orders_deduplicated(spark: SparkSession, root: str, table_root: str | No
     return write_table(deduplicate_rows(RawTables.load(spark, root).orders), "orders_deduplicated", table_root)
 
 
-def latest_records(df: DataFrame, key: str, order: str) -> DataFrame:
-    """Newest row per non-NULL key by an arrival-order column, with record and version counts."""
-    cols = [c for c in df.columns if c not in (key, order)]
-    latest = F.max_by(F.struct(*cols), F.col(order))
-    return (df.where(F.col(key).isNotNull()).groupBy(key)
-            .agg(latest.alias("_row"), F.count(F.lit(1)).alias("n_records"),
-                 F.count_distinct(F.struct(*cols)).alias("n_versions"))
-            .select(key, "_row.*", "n_records", "n_versions"))
+def customer_latest_record(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per customer id: its newest delivered name, and when it was last delivered.
 
+    A later record without a name does not erase a known one. Of several names delivered at the same
+    time the greatest as text counts.
+    """
+    records = read_raw(spark, root, "raw_customer_deliveries").where(F.col("id").isNotNull())
+    newest = F.max(F.when(F.col("name").isNotNull(), F.struct("delivered_at", "name")))
+    return records.groupBy("id").agg(newest["name"].alias("name"), F.max("delivered_at").alias("last_delivered_at"))
 
-def customer_latest_record(spark: SparkSession, root: str) -> DataFrame:
-    """One current row per customer id: the last delivered name wins.
 
-    The extract carries no delivery time, so delivery order is the order of
-    rows in the delivered file, as numbered when it is read.
+def name_versions(records: DataFrame) -> DataFrame:
+    """Each id's names over time: version, name, valid_from, valid_to (null for the last), is_current.
+
+    Consecutive deliveries of the same name are one version; a name that comes back is a new one.
+    """
+    named = (records.where(F.col("id").isNotNull() & F.col("name").isNotNull())
+             .groupBy("id", "delivered_at").agg(F.max("name").alias("name")))
+    in_time = Window.partitionBy("id").orderBy("delivered_at")
+    changes = (named.withColumn("_before", F.lag("name").over(in_time))
+               .where(F.col("_before").isNull() | (F.col("_before") != F.col("name"))))
+    until = F.lead("delivered_at").over(in_time)
+    return changes.select("id", F.row_number().over(in_time).alias("version"), "name",
+                          F.col("delivered_at").alias("valid_from"), until.alias("valid_to"),
+                          until.isNull().alias("is_current"))
+
+
+def customer_name_history(spark: SparkSession, root: str, table_root: str | None = None) -> DataFrame:
+    """Write and return every customer's names with the period in which each was valid.
+
+    The history follows from the delivery log alone, so loading a delivery again changes nothing, and
+    a later one closes the current version and adds the next.
     """
-    cust = RawTables.load(spark, root).customers.withColumn("_seq", F.monotonically_increasing_id())
-    out = latest_records(cust, "id", "_seq")
-    return out.select(F.col("id").alias("customer_id"), F.col("name").alias("customer_name"),
-                      "n_records", F.col("n_versions").alias("n_names"))
+    return write_table(name_versions(read_raw(spark, root, "raw_customer_deliveries")), "customer_name_history",
+                       table_root)

@@ -123,3 +123,19 @@ RAW_ORDERS_DEDUPLICATED_SQL = """
 SELECT id, store_id, customer, subtotal, tax_paid, order_total, ordered_at, CAST(count(*) AS BIGINT) AS copies
 FROM raw_orders GROUP BY ALL
 """
+
+CUSTOMER_LATEST_RECORD_SQL = """
+SELECT id, arg_max(name, (delivered_at, name)) FILTER (name IS NOT NULL) AS name,
+       max(delivered_at) AS last_delivered_at
+FROM raw_customer_deliveries WHERE id IS NOT NULL GROUP BY 1
+"""
+
+CUSTOMER_NAME_HISTORY_SQL = """
+WITH n AS (SELECT id, delivered_at, max(name) AS name FROM raw_customer_deliveries
+           WHERE id IS NOT NULL AND name IS NOT NULL GROUP BY ALL),
+c AS (SELECT *, lag(name) OVER (PARTITION BY id ORDER BY delivered_at) AS before FROM n)
+SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, name, delivered_at AS valid_from,
+       lead(delivered_at) OVER w AS valid_to, lead(delivered_at) OVER w IS NULL AS is_current
+FROM c WHERE before IS DISTINCT FROM name
+WINDOW w AS (PARTITION BY id ORDER BY delivered_at)
+"""

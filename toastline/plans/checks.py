@@ -78,7 +78,13 @@ def assertion_failures(models: Models) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    out = out.select("model", "column_name", "check", F.col("failures").cast("bigint").alias("failures"))
+    # An empty model yields no counts, so the list of assertions decides which rows there are.
+    listed = F.array(*[F.struct(F.lit(model).alias("model"), F.lit(column).alias("column_name"),
+                                F.lit(c.split(":")[0]).alias("check"))
+                       for model, column, checks in ASSERTIONS for c in checks])
+    every = out.sparkSession.range(1).select(F.inline(listed))
+    out = every.join(out, ["model", "column_name", "check"], "left").select(
+        "model", "column_name", "check", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
     return out.withColumn("status", F.when(F.col("failures") == 0, "pass").otherwise("fail"))
 
 
@@ -103,7 +109,7 @@ def duplicate_order_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def orphan_order_items(spark: SparkSession, root: str) -> DataFrame:
     models = Models.load(spark, root)
-    items = models.silver_order_items.select("order_item_id", "order_id", "product_id")
+    items = models.bronze_order_items.select("order_item_id", "order_id", "product_id")
     return q.check_relationships(items, "order_id", models.bronze_orders, "order_id")
 
 
@@ -148,10 +154,13 @@ def table_profile(name: str, df: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).cast("bigint").alias("null_count"),
         F.count("value").alias("distinct_count"),
         F.count_if(F.col("value").isNotNull() & (F.col("_n") > 1)).cast("bigint").alias("repeated_values"))
+    # An empty table yields no pairs, so the list of columns decides which rows there are.
+    every = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("null_count", "distinct_count", "repeated_values")]
     # Table-level facts are scalar subqueries: computed once each, attached without a join.
-    return per_col.select(
-        F.lit(name).alias("table_name"), "column_name", total.scalar().alias("row_count"), "null_count",
-        "distinct_count", "repeated_values", dup.scalar().alias("duplicate_rows"))
+    return every.join(per_col, "column_name", "left").select(
+        F.lit(name).alias("table_name"), "column_name", total.scalar().alias("row_count"), *counts,
+        dup.scalar().alias("duplicate_rows"))
 
 
 def raw_table_profile(spark: SparkSession, root: str) -> DataFrame:

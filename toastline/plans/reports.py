@@ -6,7 +6,7 @@ returns one DataFrame; export jobs also write their report as a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from toastline.functions.dates import GRAINS, period_start
@@ -120,6 +120,27 @@ def cumulative_revenue_by_day(spark: SparkSession, root: str) -> DataFrame:
     return run.select("metric_time", F.col("cumulative_revenue").cast("decimal(38,2)").alias("cumulative_revenue"))
 
 
+def cumulative_revenue_by_store(spark: SparkSession, root: str) -> DataFrame:
+    """Item revenue to date per store, on every day from its first sale to the last sale of any store.
+
+    Revenue is summed per order before orders meet their store, and per store and day before days are
+    filled in, so the running sum sees calendar-bounded rows only.
+    """
+    models = Models.load(spark, root)
+    per_order = (models.silver_order_items.where(F.col("ordered_at").isNotNull() & F.col("order_id").isNotNull())
+                 .groupBy("order_id", "ordered_at").agg(F.sum("product_price").alias("revenue")))
+    stores = models.bronze_orders.where(F.col("location_id").isNotNull()).select("order_id", "location_id")
+    daily = (per_order.join(stores, "order_id").groupBy("location_id", F.col("ordered_at").alias("metric_time"))
+             .agg(F.sum("revenue").alias("revenue")))
+    last = daily.agg(F.max("metric_time")).scalar()
+    bounds = daily.groupBy("location_id").agg(F.min("metric_time").alias("first")).withColumn("last", last)
+    days = calendar_from_bounds(bounds, "first", "last", ["location_id"])
+    to_date = Window.partitionBy("location_id").orderBy("metric_time")
+    total = F.sum(F.coalesce("revenue", F.lit(0))).over(to_date).cast("decimal(38,2)")
+    return days.join(daily, ["location_id", "metric_time"], "left").select(
+        "location_id", "metric_time", total.alias("cumulative_revenue"))
+
+
 def daily_revenue_calendar_filled(spark: SparkSession, root: str) -> DataFrame:
     daily = daily_dated_revenue(Models.load(spark, root))
     filled = _sales_calendar(daily).join(daily, "metric_time", "left")
@@ -246,12 +267,14 @@ def supply_cost_by_month(spark: SparkSession, root: str) -> DataFrame:
 
     Items are counted per (product, month) first; only those counts meet the
     supply rows of each product, so the large side never repeats per supply.
-    Repeated supply rows count each time, as in the product cost total.
+    An item that was delivered several times, or whose order was, counts once. Repeated supply rows
+    count each time, as in the product cost total.
     """
     models = Models.load(spark, root)
-    sold = models.silver_order_items.where(F.col("ordered_at").isNotNull() & F.col("product_id").isNotNull()) \
-        .groupBy("product_id", period_start("ordered_at", "month").alias("metric_time")).agg(
-            F.count(F.lit(1)).alias("_units"))
+    items = (models.silver_order_items.where(F.col("ordered_at").isNotNull() & F.col("product_id").isNotNull())
+             .groupBy("order_item_id").agg(F.min("product_id").alias("product_id"), F.min("ordered_at").alias("ordered_at")))
+    sold = items.groupBy("product_id", period_start("ordered_at", "month").alias("metric_time")).agg(
+        F.count(F.lit(1)).alias("_units"))
     supplies = models.bronze_supplies.select(F.col("product_id").alias("_pid"), "supply_id", "supply_name",
                                              "supply_cost", "is_perishable_supply")
     used = sold.join(supplies, sold.product_id == supplies._pid, "inner")

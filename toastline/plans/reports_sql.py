@@ -170,7 +170,19 @@ GROUP BY 1, 2
 SUPPLY_COST_BY_MONTH_SQL = W + """
 SELECT CAST(date_trunc('month', i.ordered_at) AS DATE) AS metric_time, s.supply_id,
        CAST(count(*) AS BIGINT) AS units_used, CAST(sum(s.supply_cost) AS DECIMAL(38,2)) AS supply_cost
-FROM silver_order_items i JOIN bronze_supplies s ON s.product_id = i.product_id
-WHERE i.ordered_at IS NOT NULL AND i.product_id IS NOT NULL
+FROM (SELECT order_item_id, min(product_id) AS product_id, min(ordered_at) AS ordered_at FROM silver_order_items
+      WHERE ordered_at IS NOT NULL AND product_id IS NOT NULL GROUP BY 1) i
+JOIN bronze_supplies s ON s.product_id = i.product_id
 GROUP BY 1, 2
 """
+
+CUMULATIVE_REVENUE_BY_STORE_SQL = W + """,
+daily AS (SELECT o.location_id, i.ordered_at AS d, sum(i.product_price) AS revenue
+          FROM silver_order_items i JOIN silver_orders o ON o.order_id = i.order_id
+          WHERE o.location_id IS NOT NULL AND i.ordered_at IS NOT NULL GROUP BY 1, 2),
+cal AS (SELECT location_id, CAST(unnest(generate_series(min(d), (SELECT max(d) FROM daily), INTERVAL 1 DAY)) AS DATE)
+               AS metric_time FROM daily GROUP BY 1)
+SELECT location_id, metric_time, CAST(sum(coalesce(revenue, 0)) OVER (PARTITION BY location_id ORDER BY metric_time)
+       AS DECIMAL(38,2)) AS cumulative_revenue
+FROM cal LEFT JOIN (SELECT location_id, d AS metric_time, revenue FROM daily) USING (location_id, metric_time)
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toastline.sources.schemas import RAW_SCHEMAS
+from toastline.sources.schemas import RAW_SCHEMAS, TABLE_SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -18,7 +18,7 @@ def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
     The schema is given to the reader, so planning reads no file footers, and
     column pruning and filter pushdown reach the Parquet scan.
     """
-    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 class RawTables:

@@ -1,4 +1,4 @@
-"""Declared schemas of the six raw tables. Every field is nullable so bad rows reach the checks."""
+"""Declared schemas of the raw tables and their delivery logs. Every field is nullable so bad rows reach the checks."""
 
 from __future__ import annotations
 
@@ -21,6 +21,9 @@ RAW_PRODUCTS = _schema(("sku", StringType()), ("name", StringType()), ("type", S
                        ("price", LongType()), ("description", StringType()))
 RAW_SUPPLIES = _schema(("id", StringType()), ("name", StringType()), ("cost", LongType()),
                        ("perishable", BooleanType()), ("sku", StringType()))
+RAW_CUSTOMER_DELIVERIES = _schema(("id", StringType()), ("name", StringType()), ("delivered_at", TimestampNTZType()))
+RAW_ORDER_DELIVERIES = _schema(("order_id", StringType()), ("store_id", StringType()), ("order_total", LongType()),
+                               ("ordered_at", TimestampNTZType()), ("loaded_at", TimestampNTZType()))
 
 RAW_SCHEMAS: dict[str, StructType] = {
     "raw_customers": RAW_CUSTOMERS,
@@ -30,6 +33,8 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "raw_products": RAW_PRODUCTS,
     "raw_supplies": RAW_SUPPLIES,
 }
+TABLE_SCHEMAS = RAW_SCHEMAS | {"raw_customer_deliveries": RAW_CUSTOMER_DELIVERIES,
+                               "raw_order_deliveries": RAW_ORDER_DELIVERIES}
 
 # The three catalogs that ship as CSV seed files.
 CATALOG_TABLES = ("raw_stores", "raw_products", "raw_supplies")

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,27 +18,40 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def table_location(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """Folder that holds a table's runs, one folder each."""
     return f"{(root or default_table_root(spark)).rstrip('/')}/{name}"
 
 
 def write_table(df: DataFrame, name: str, root: str | None = None,
                 partition_by: list[str] | None = None) -> DataFrame:
-    """Write `df` as table `name` under `root`, replacing earlier contents, and return it read back.
+    """Write `df` as the newest run of table `name` under `root` and return it read back.
 
-    Reading the written files back cuts the lineage, so downstream jobs start
-    from the stored table instead of recomputing the plan. The table is also
-    published as a view of the same name.
+    Every run has a folder of its own, so runs that overlap don't disturb each other and results
+    read from an earlier run stay readable. A run becomes the table when its write has succeeded.
+    Reading the written files back cuts the lineage, so downstream jobs start from the stored table.
+    The table is also published as a view of the same name.
     """
     spark = df.sparkSession
-    path = table_location(spark, name, root)
-    writer = df.write.mode("overwrite").format("parquet")
+    path = f"{table_location(spark, name, root)}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
-    out = spark.read.format("parquet").load(path)
-    out = out.select(*df.columns)
+    out = spark.read.parquet(path).select(*df.columns)
     return publish_view(out, re.sub(r"\W", "_", name))
 
 
+def _finished_runs(spark: SparkSession, name: str, root: str | None) -> list[str]:
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    marks = hadoop.Path(table_location(spark, name, root), "run-*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(str(status.getPath().getParent()) for status in found or [])
+
+
+def table_exists(spark: SparkSession, name: str, root: str | None = None) -> bool:
+    return bool(_finished_runs(spark, name, root))
+
+
 def read_table(spark: SparkSession, name: str, root: str | None = None) -> DataFrame:
-    return spark.read.parquet(table_location(spark, name, root))
+    """The newest finished run of a table."""
+    return spark.read.parquet(_finished_runs(spark, name, root)[-1])
