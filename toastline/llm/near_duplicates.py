@@ -4,9 +4,13 @@ A text is the set of its five-word shingles. Texts with equal sets form one clas
 for the class from then on. Its sketch has one coordinate per bin; in each round every shingle is
 hashed into some bin, and rounds go on until all bins are filled, at the latest by rounds in which
 every shingle visits the same bin. Bands of coordinates propose which texts could be alike. Proposals
-join texts to clusters, never to pairs. The texts of a cluster then meet in tasks of bounded size,
+join texts to clusters, never to pairs. The texts of a cluster then meet in units of bounded size,
 where all their full sets are compared at once by a matrix product, and only a spanning set of the
 confirmed links leaves the task.
+
+A cluster too large for one unit is cut into parts that each meet alone, together with a few texts that
+all parts share. Copies of one text are linked by then. Only texts that share a band with a text of
+another group are compared further, so work grows with the cluster and not with its square.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
@@ -27,8 +31,10 @@ from toastline.session import cut_lineage
 SHINGLE = 5
 # 32 bands of 6 coordinates miss a pair of similarity 0.85 about three times in ten million.
 BANDS, ROWS = 32, 6
-# A task compares at most two parts of a cluster, each of about this many texts and shingles.
+# A unit compares at most two parts of a cluster, each of about this many texts and shingles.
 PART_TEXTS, PART_SHINGLES = 2_048, 2_000_000
+# Share of a part's size that the texts common to all parts of its cluster add to it.
+COMMON = 1 / 8
 COLUMNS = 4_096
 
 
@@ -125,7 +131,7 @@ def _confirmed_links(texts: DataFrame, percent: int) -> DataFrame:
         unit, keys, sets = None, [], []
         links: list[tuple] = []
         for batch in batches:
-            of_unit = list(zip(*(batch[name].to_pylist() for name in ("cluster", "part_a", "part_b"))))
+            of_unit = batch["unit"].to_pylist()
             names = batch["key"].to_pylist()
             for block in blocks(batch["text"]):
                 for i, own in enumerate(shingle_sets(block), block.first):
@@ -144,10 +150,51 @@ def _confirmed_links(texts: DataFrame, percent: int) -> DataFrame:
 
     schema = pa.schema([(name, to_arrow_type(texts.schema["key"].dataType)) for name in "ab"])
     kind = texts.schema["key"].dataType.simpleString()
-    return (texts.repartition("cluster", "part_a", "part_b").sortWithinPartitions("cluster", "part_a", "part_b", "key")
+    return (texts.repartition("unit").sortWithinPartitions("unit", "key")
             .mapInArrow(confirm, f"a {kind}, b {kind}"))
 
 
+def _size() -> Column:
+    """How many parts the grouped texts (n shingles each) would fill, as a fraction."""
+    return F.greatest(F.count("*") / PART_TEXTS, F.sum("n") / PART_SHINGLES)
+
+
+def _single_parts(members: DataFrame) -> DataFrame:
+    """(key, unit): each part of a cluster by itself, with the texts that all its parts share."""
+    parts = members.groupBy("cluster").agg(F.ceil(_size()).cast("int").alias("parts"))
+    own = F.pmod(F.hash("key"), F.col("parts"))
+    common = F.pmod(F.xxhash64("key"), F.ceil(F.col("parts") / COMMON)) == 0
+    part = F.explode(F.when(common, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own)))
+    return (members.join(parts, "cluster").select("key", "cluster", part.alias("part"))
+            .select("key", F.xxhash64("cluster", "part").alias("unit")))
+
+
+def _part_pairs(members: DataFrame) -> DataFrame:
+    """(key, unit): units in which each text meets all texts of its cluster that are in other groups.
+
+    A group that fills half a part or more has parts of its own, which never meet each other. All
+    smaller groups of a cluster share parts, and these meet every part.
+    """
+    groups = members.groupBy("cluster", "group").agg(_size().alias("size"))
+    groups = groups.withColumn("own", F.when(F.col("size") >= 0.5, F.col("group")))
+    sides = (groups.groupBy("cluster", "own").agg(F.ceil(F.sum("size")).cast("int").alias("parts"))
+             .withColumn("side", F.xxhash64("own")))
+    a, b = sides.alias("a"), sides.alias("b")
+    met = (a.join(b, F.expr("a.cluster = b.cluster and (a.own is null or b.own is not null and a.own < b.own)"))
+           .selectExpr("a.cluster", "a.side side_a", "b.side side_b", "b.parts parts_b",
+                       "explode(sequence(0, a.parts - 1)) part_a")
+           .selectExpr("*", "explode(sequence(0, parts_b - 1)) part_b")
+           .where("side_a != side_b or part_a <= part_b")
+           .withColumn("unit", F.xxhash64("cluster", "side_a", "part_a", "side_b", "part_b")))
+    units = (met.selectExpr("cluster", "side_a side", "part_a part", "unit")
+             .union(met.selectExpr("cluster", "side_b", "part_b", "unit")).distinct())
+    part = F.pmod(F.when(F.col("own").isNull(), F.hash("group")).otherwise(F.hash("key")), F.col("parts"))
+    placed = (members.join(groups.select("cluster", "group", "own"), ["cluster", "group"])
+              .withColumn("side", F.xxhash64("own")).join(sides.select("cluster", "side", "parts"), ["cluster", "side"])
+              .withColumn("part", part))
+    return placed.join(units, ["cluster", "side", "part"]).select("key", "unit")
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents that are linked, directly or through others, by similar shingle sets.
 
@@ -166,17 +213,22 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
     proposed = banded.join(buckets, "band").where("key > first").select("key", "first").distinct()
     clusters = connected_components(proposed, "key", "first")
 
-    members = classes.select("key", "n").join(clusters.withColumnRenamed("node", "key"), "key")
-    parts = (members.groupBy(F.col("component").alias("cluster"))
-             .agg(F.ceil(F.greatest(F.count("*") / PART_TEXTS, F.sum("n") / PART_SHINGLES)).cast("int").alias("parts")))
-    # A cluster of several parts has a unit for every two of them; a text is in each unit of its part.
-    own = F.pmod(F.hash("key"), F.col("parts"))
-    others = F.filter(F.sequence(F.lit(0), F.col("parts") - 1), lambda p: (p != own) | (F.col("parts") == 1))
-    units = (members.withColumnRenamed("component", "cluster").join(parts, "cluster")
-             .select("key", "cluster", own.alias("own"), F.explode(others).alias("other"))
-             .select("key", "cluster", F.least("own", "other").alias("part_a"), F.greatest("own", "other").alias("part_b")))
-    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text")).join(units, "key")
-    groups = connected_components(_confirmed_links(texts, percent), "a", "b")
+    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    members = cut_lineage(classes.select("key", "n").join(clusters.selectExpr("node key", "component cluster"), "key"),
+                          "members")
+    links = cut_lineage(_confirmed_links(texts.join(_single_parts(members), "key"), percent), "links")
+    groups = connected_components(links, "a", "b")
+
+    split = members.groupBy("cluster").agg(_size().alias("size")).where("size > 1").select("cluster")
+    grouped = (members.join(split, "cluster").join(groups.withColumnRenamed("node", "key"), "key", "left")
+               .select("key", "n", "cluster", F.coalesce("component", "key").alias("group")))
+    in_bands = banded.join(grouped.select("key", "group"), "key")
+    undecided = (in_bands.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
+                 .where("low < high").select("band"))
+    apart = cut_lineage(grouped.join(in_bands.join(undecided, "band").select("key").distinct(), "key"), "apart")
+    if not apart.isEmpty():
+        more = _confirmed_links(texts.join(_part_pairs(apart), "key"), percent)
+        groups = connected_components(links.union(more), "a", "b")
 
     found = (sketched.select("key", "n_shingles", "set_id")
              .join(classes.select("set_id", F.col("key").alias("node")), "set_id", "left")
