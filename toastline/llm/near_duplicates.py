@@ -216,7 +216,9 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     members = cut_lineage(classes.select("key", "n").join(clusters.selectExpr("node key", "component cluster"), "key"),
                           "members")
-    links = cut_lineage(_confirmed_links(texts.join(_single_parts(members), "key"), percent), "links")
+    # Stored units have a known size, so a small list of them is broadcast and the texts stay in place.
+    units = cut_lineage(_single_parts(members), "units")
+    links = cut_lineage(_confirmed_links(texts.join(units, "key"), percent), "links")
     groups = connected_components(links, "a", "b")
 
     split = members.groupBy("cluster").agg(_size().alias("size")).where("size > 1").select("cluster")
@@ -227,7 +229,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
                  .where("low < high").select("band"))
     apart = cut_lineage(grouped.join(in_bands.join(undecided, "band").select("key").distinct(), "key"), "apart")
     if not apart.isEmpty():
-        more = _confirmed_links(texts.join(_part_pairs(apart), "key"), percent)
+        units = cut_lineage(_part_pairs(apart), "units")
+        more = _confirmed_links(texts.join(units, "key"), percent)
         groups = connected_components(links.union(more), "a", "b")
 
     found = (sketched.select("key", "n_shingles", "set_id")
