@@ -6,7 +6,7 @@ rows, and related aggregates are computed in a single pass.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toastline.functions.flags import count_where_or_zero, customer_type, positive_flag
@@ -19,24 +19,28 @@ def product_supply_cost(supplies: DataFrame) -> DataFrame:
     return supplies.groupBy("product_id").agg(F.sum("supply_cost").alias("supply_cost"))
 
 
-def silver_order_items(items: DataFrame, orders: DataFrame, products: DataFrame,
-                       supplies: DataFrame) -> DataFrame:
-    """One row per item and matching order row, with order day, product attributes and supply cost.
+def priced_items(items: DataFrame, products: DataFrame, supplies: DataFrame) -> DataFrame:
+    """Bronze items with product attributes and supply cost.
 
-    Inputs are bronze tables. Products and per-product costs are catalog-sized
-    and join first (Spark broadcasts them when their measured size allows);
-    the large items-to-orders join then shuffles once on order_id, with NULL
-    order ids spread instead of piled into one task.
+    Products and per-product costs are catalog-sized, so Spark broadcasts them when their measured
+    size allows and the items stay in place.
     """
     prod = products.select(F.col("product_id").alias("_pid"), "product_name", "product_price",
                            "is_food_item", "is_drink_item")
     cost = product_supply_cost(supplies).where(F.col("product_id").isNotNull()) \
         .select(F.col("product_id").alias("_cid"), "supply_cost")
-    with_product = (items
-                    .join(prod, items.product_id == prod._pid, "left").drop("_pid")
-                    .join(cost, F.col("product_id") == cost._cid, "left").drop("_cid"))
-    order_days = orders.select("order_id", "ordered_at")
-    joined = left_join_spread_nulls(with_product, order_days, "order_id", "order_item_id")
+    return (items
+            .join(prod, items.product_id == prod._pid, "left").drop("_pid")
+            .join(cost, F.col("product_id") == cost._cid, "left").drop("_cid"))
+
+
+def silver_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """One row per item and matching order row, with order day, product attributes and supply cost.
+
+    `items` are priced items. They shuffle once on order_id, with NULL order ids spread instead of
+    piled into one task.
+    """
+    joined = left_join_spread_nulls(items, orders.select("order_id", "ordered_at"), "order_id", "order_item_id")
     return joined.select("order_item_id", "order_id", "product_id", "ordered_at", "product_name",
                          "product_price", "is_food_item", "is_drink_item", "supply_cost")
 
@@ -61,10 +65,9 @@ ORDER_NUMBER_SORT = ("ordered_at", "order_id", "order_total_cents", "location_id
 def customer_order_number(orders: DataFrame) -> DataFrame:
     """Number each customer's orders from 1 by order day (NULL first), order id, then total.
 
-    Customers below 0.1% of all orders are numbered by one plain window. The
-    few larger ones (a shared guest account, NULL) are numbered over buckets of
-    the order day and the first two characters of the order id, which never
-    decrease along that order, so they spread across many tasks.
+    A customer's orders are numbered over buckets of the order day and the first two characters of the
+    order id, which never decrease along that order. So even an account with most of the orders (a
+    shared guest account, NULL) spreads across many tasks; the largest task holds one such bucket.
     """
     return number_within_groups(
         orders, ["customer_id"],
@@ -73,22 +76,41 @@ def customer_order_number(orders: DataFrame) -> DataFrame:
         name="customer_order_number")
 
 
-def orders_with_item_totals(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """One row per bronze order row with item totals and food/drink flags (no order number)."""
-    summary = order_item_summary(order_items).where(F.col("order_id").isNotNull()) \
-        .withColumnRenamed("order_id", "_sid")
-    joined = orders.join(summary, orders.order_id == summary._sid, "left").drop("_sid")
-    flagged = joined.select(
-        *orders.columns, "order_cost", "order_items_subtotal", "count_food_items", "count_drink_items",
-        "count_order_items",
-        positive_flag("count_food_items").alias("is_food_order"),
+def orders_beside_item_totals(orders: DataFrame, items: DataFrame, how: str = "left") -> DataFrame:
+    """Order rows with the totals of their items, and `delivered`: the rows that share the order id.
+
+    Priced items are totalled per order id before they meet orders, so no item is ever joined. With
+    how='full', totals of items without an order row follow with NULL order columns. Orders without an
+    id match nothing and are spread over all tasks.
+    """
+    totals = order_item_summary(items).withColumnRenamed("order_id", "_id")
+    no_id = F.concat(F.lit("\u0000"), F.xxhash64(*orders.columns).cast("string"))
+    keyed = orders.withColumn("_key", F.coalesce("order_id", no_id))
+    counted = keyed.withColumn("delivered", F.count(F.lit(1)).over(Window.partitionBy("_key")))
+    return counted.join(totals, F.col("_key") == F.col("_id"), how).drop("_key", "_id")
+
+
+def orders_with_item_totals(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per bronze order row with item totals and food/drink flags (no order number).
+
+    An order delivered several times has its items in the item mart once per delivered row, so each of
+    its rows carries the totals that many times.
+    """
+    joined = orders_beside_item_totals(orders, items)
+    totals = [(F.col(c) * F.col("delivered")).cast(joined.schema[c].dataType).alias(c) for c in (
+        "order_cost", "order_items_subtotal", "count_food_items", "count_drink_items", "count_order_items")]
+    return joined.select(*orders.columns, *totals).select(
+        "*", positive_flag("count_food_items").alias("is_food_order"),
         positive_flag("count_drink_items").alias("is_drink_order"))
-    return flagged
 
 
-def silver_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """One row per bronze order row with item totals, food/drink flags and customer order number."""
-    return customer_order_number(orders_with_item_totals(orders, order_items))
+def silver_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per bronze order row with item totals, food/drink flags and customer order number.
+
+    The narrow orders are numbered first and meet the item totals afterwards.
+    """
+    mart = orders_with_item_totals(customer_order_number(orders), items)
+    return mart.select(*[c for c in mart.columns if c != "customer_order_number"], "customer_order_number")
 
 
 def customer_order_summary(orders: DataFrame) -> DataFrame:

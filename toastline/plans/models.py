@@ -72,10 +72,13 @@ class Models:
         return m.product_supply_cost(self.bronze_supplies)
 
     @cached_property
-    def silver_order_items(self) -> DataFrame:
+    def priced_items(self) -> DataFrame:
         # The silver product and supply dimensions are copies of these bronze tables.
-        return m.silver_order_items(self.bronze_order_items, self.bronze_orders, self.bronze_products,
-                                    self.bronze_supplies)
+        return m.priced_items(self.bronze_order_items, self.bronze_products, self.bronze_supplies)
+
+    @cached_property
+    def silver_order_items(self) -> DataFrame:
+        return m.silver_order_items(self.priced_items, self.bronze_orders)
 
     @cached_property
     def order_item_summary(self) -> DataFrame:
@@ -84,13 +87,11 @@ class Models:
     @cached_property
     def orders_with_item_totals(self) -> DataFrame:
         """The order mart without customer order numbers, for metrics that do not use them."""
-        return m.orders_with_item_totals(self.bronze_orders, self.silver_order_items)
+        return m.orders_with_item_totals(self.bronze_orders, self.priced_items)
 
     @cached_property
     def silver_orders(self) -> DataFrame:
-        if "orders_with_item_totals" in self.__dict__:
-            return m.customer_order_number(self.orders_with_item_totals)
-        return m.silver_orders(self.bronze_orders, self.silver_order_items)
+        return m.silver_orders(self.bronze_orders, self.priced_items)
 
     @cached_property
     def customer_order_summary(self) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from toastline.functions.dates import GRAINS, period_start
 from toastline.operators import metrics as mx
 from toastline.operators.calendar import calendar_from_bounds
-from toastline.operators.joins import salted_left_join
+from toastline.operators.joins import left_join_spread_nulls, salted_left_join
+from toastline.operators.marts import orders_beside_item_totals
 from toastline.plans.models import Models
 from toastline.sources.tables import write_table
 
@@ -90,12 +91,18 @@ def revenue_growth_mom(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_gross_profit_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Item revenue, order cost and their difference per month of the order day.
+
+    Items are totalled once per order and both measures come from those totals. Each order row brings
+    its items' revenue once; its cost counts once per delivered row of the order, as in the order mart.
+    Items without an order fall into the undated group.
+    """
     models = Models.load(spark, root)
-    rev = mx.metrics_by_time(models.silver_order_items, "ordered_at", "month", revenue=mx.revenue())
-    cost = mx.metrics_by_time(models.orders_with_item_totals, "ordered_at", "month", order_cost=mx.order_cost())
-    both = mx.align_metrics(rev, cost, ["metric_time"])
-    return both.select("metric_time", "revenue", "order_cost",
-                       (F.col("revenue") - F.col("order_cost")).cast("decimal(38,2)").alias("order_gross_profit"))
+    orders = orders_beside_item_totals(models.bronze_orders.select("order_id", "ordered_at"), models.priced_items, "full")
+    both = orders.groupBy(period_start("ordered_at", "month").alias("metric_time")).agg(
+        F.sum("order_items_subtotal").cast("decimal(26,2)").alias("revenue"),
+        F.sum(F.col("order_cost") * F.col("delivered")).cast("decimal(38,2)").alias("order_cost"))
+    return both.select("*", (F.col("revenue") - F.col("order_cost")).cast("decimal(38,2)").alias("order_gross_profit"))
 
 
 def daily_dated_revenue(models: Models) -> DataFrame:
@@ -201,10 +208,11 @@ def order_metrics_by_grain(spark: SparkSession, root: str) -> DataFrame:
 def enrich_order_items(models: Models) -> DataFrame:
     """Each mart item with its order's customer, customer type, store name and tax rate.
 
-    Customer type and store are attached at order grain first (orders are
-    fewer than items), then items join that on order_id; every match repeats
-    the row, as the item-to-order-to-dimension chain does. The customer join
-    salts hot customer ids, so one account's orders do not land in one task.
+    Order day, customer type and store are brought together at order grain
+    first (orders are fewer than items), then items join that once on order_id,
+    with NULL order ids spread; every match repeats the row, as the
+    item-to-order-to-dimension chain does. The customer join salts hot customer
+    ids, so one account's orders do not land in one task.
     """
     orders = models.bronze_orders.select("order_id", "customer_id", "location_id")
     ctype = models.gold_customers.select("customer_id", "customer_type")
@@ -212,10 +220,8 @@ def enrich_order_items(models: Models) -> DataFrame:
     # A shared guest account can hold a large share of orders: its key is salted over many tasks.
     orders_ext = (salted_left_join(orders, ctype, "customer_id")
                   .join(locs, F.col("location_id") == locs._lid, "left").drop("_lid"))
-    items = models.silver_order_items.select("order_item_id", "order_id", "product_id", "ordered_at",
-                                             "product_price", "is_food_item", "is_drink_item")
-    oe = orders_ext.withColumnRenamed("order_id", "_oid")
-    joined = items.join(oe, items.order_id == oe._oid, "left").drop("_oid")
+    days = models.bronze_orders.where(F.col("order_id").isNotNull()).select("order_id", "ordered_at")
+    joined = left_join_spread_nulls(models.priced_items, days.join(orders_ext, "order_id"), "order_id", "order_item_id")
     return joined.select("order_item_id", "order_id", "product_id", "ordered_at", "product_price",
                          "is_food_item", "is_drink_item", "customer_id", "location_id", "customer_type",
                          "location_name", "tax_rate")
