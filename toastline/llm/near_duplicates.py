@@ -216,8 +216,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
     texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"))
     members = cut_lineage(classes.select("key", "n").join(clusters.selectExpr("node key", "component cluster"), "key"),
                           "members")
-    # Stored units have a known size, so a small list of them is broadcast and the texts stay in place.
-    units = cut_lineage(_single_parts(members), "units")
+    # Units grow with the corpus, so they meet the texts by a sort-merge join at every size.
+    units = _single_parts(members).hint("merge")
     links = cut_lineage(_confirmed_links(texts.join(units, "key"), percent), "links")
     groups = connected_components(links, "a", "b")
 
@@ -229,7 +229,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
                  .where("low < high").select("band"))
     apart = cut_lineage(grouped.join(in_bands.join(undecided, "band").select("key").distinct(), "key"), "apart")
     if not apart.isEmpty():
-        units = cut_lineage(_part_pairs(apart), "units")
+        units = _part_pairs(apart).hint("merge")
         more = _confirmed_links(texts.join(units, "key"), percent)
         groups = connected_components(links.union(more), "a", "b")
 
