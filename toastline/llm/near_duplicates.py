@@ -242,9 +242,16 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
 
 
 def drop_near_duplicates(documents: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Keep one document of each group of near duplicates, with all its columns."""
-    dropped = near_duplicate_groups(documents, percent, key, text).where("not kept").select(key)
-    return documents.join(dropped, key, "left_anti")
+    """Keep one document of each group of near duplicates, with all its columns.
+
+    Of rows that repeat both key and text, one is kept; rows without a key are all kept.
+    """
+    special = cut_lineage(near_duplicate_groups(documents, percent, key, text).where(F.col(key).isNotNull())
+                          .groupBy(key).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
+                          .where("not kept or rows > 1"), "dropped")
+    repeated = (documents.join(special.where("kept").select(key), key, "left_semi").select(documents.columns)
+                .dropDuplicates([key, text]))
+    return documents.join(special.select(key), key, "left_anti").select(documents.columns).union(repeated)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
