@@ -120,7 +120,7 @@ def test_salted_left_join_equals_plain_left_join(spark):
                                  "k string, v int")
     right = spark.createDataFrame([("hot", "H"), ("hot", "H2"), ("a", "A"), ("c", "C"), (None, "N")],
                                   "k string, label string")
-    got = sorted(map(tuple, salted_left_join(left, right, "k", buckets=8, hot_share=0.1).collect()), key=repr)
+    got = sorted(map(tuple, salted_left_join(left, right, "k", salts=8).collect()), key=repr)
     plain = left.join(right.where(F.col("k").isNotNull()).withColumnRenamed("k", "_k"),
                       F.col("k") == F.col("_k"), "left").drop("_k")
     assert got == sorted(map(tuple, plain.collect()), key=repr)

@@ -39,30 +39,17 @@ def attach(fact: DataFrame, dimension: DataFrame, key: str, columns: Sequence[st
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None,
-                     buckets: int = 32, hot_share: float = 0.001) -> DataFrame:
-    """Left outer equi-join that splits hot keys of the left side over `buckets` tasks.
+                     salts: int = 16) -> DataFrame:
+    """Left outer equi-join that spreads the left rows of every key over `salts` tasks.
 
-    Keys holding at least `hot_share` of the left rows are found with one
-    partially aggregated count; there are at most 1 / hot_share of them, so
-    that key list is broadcast with a proven size bound. Rows of a hot key get
-    a salt from their own hash and the right rows of hot keys are repeated
-    once per salt, so every (key, salt) pair meets exactly its right rows.
-    Other keys join with salt 0, and NULL keys (which never match) are spread
-    too. The result equals the plain left join.
+    For a large left side and a narrow right side that has few rows per key: each right row is
+    repeated once per salt, and each left row gets one salt from its own hash. NULL keys, which never
+    match, are spread too. The result equals the plain left join.
     """
     rk = right_key or key
-    counts = left.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_hk")).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    hot = counts.where(F.col("_n") >= F.lit(hot_share) * total).select("_hk", F.lit(True).alias("_hot"))
-    hot = F.broadcast(hot)
-    row_salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(buckets))
-    lhs = (left.join(hot, F.col(key) == F.col("_hk"), "left").drop("_hk")
-           .withColumn("_salt", F.when(F.col("_hot") | F.col(key).isNull(), row_salt).otherwise(F.lit(0)))
-           .drop("_hot"))
-    r_cols = [c for c in right.columns if c != rk]
-    rhs = (right.where(F.col(rk).isNotNull()).join(hot, F.col(rk) == F.col("_hk"), "left").drop("_hk")
-           .withColumn("_rsalt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(buckets - 1)))
-                                           .otherwise(F.array(F.lit(0)))))
-           .select(F.col(rk).alias("_rk"), "_rsalt", *r_cols))
+    columns = [c for c in right.columns if c != rk]
+    lhs = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), F.lit(salts)).cast("int"))
+    rhs = right.where(F.col(rk).isNotNull()).select(
+        F.col(rk).alias("_rk"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_rsalt"), *columns)
     joined = lhs.join(rhs, (F.col(key) == F.col("_rk")) & (F.col("_salt") == F.col("_rsalt")), "left")
-    return joined.select(*left.columns, *r_cols)
+    return joined.select(*left.columns, *columns)
