@@ -9,7 +9,7 @@ import math
 import duckdb
 
 RAW = ("raw_customers", "raw_orders", "raw_items", "raw_stores", "raw_products", "raw_supplies",
-       "raw_customer_deliveries", "raw_order_deliveries")
+       "raw_customer_deliveries", "raw_order_deliveries", "raw_store_hours")
 
 
 def duck_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

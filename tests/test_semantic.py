@@ -1,7 +1,10 @@
 """Named metrics agree with the dedicated reports built from the same marts."""
 
+import pytest
+
 from data_folders import data_dir
 from toastline.plans import reports
+from toastline.plans.dimensions import metrics_by_dimension
 from toastline.plans.models import Models
 from toastline.plans.semantic import cumulative_frame, growth_frame, metric_frame
 
@@ -55,3 +58,19 @@ def test_cumulative_per_store_ends_at_store_total(spark):
              .groupBy("location_id").agg({"order_total": "sum"}).withColumnRenamed("sum(order_total)", "order_total")
              .collect()}
     assert last == dated and set(last) <= set(totals)
+
+
+@pytest.mark.parametrize("dimension", ["customer_name", "last_ordered_at", "opened_date", "product_description",
+                                       "is_food_order", "customer_order_number"])
+def test_revenue_is_sliced_by_dimensions_of_other_tables(spark, dimension):
+    sliced = metric_frame(Models.load(spark, data_dir("sf0.001")), ["revenue"], by=[dimension])
+    assert sliced.columns == [dimension, "revenue"] and sliced.count() > 1
+
+
+def test_dimensions_without_a_path_are_refused(spark):
+    models = Models.load(spark, data_dir("sf0.001"))
+    for metric, dimension in (("orders", "product_name"), ("lifetime_spend", "location_name"), ("revenue", "nothing")):
+        with pytest.raises(ValueError, match=dimension):
+            metric_frame(models, [metric], by=[dimension])
+    with pytest.raises(ValueError, match="product_name"):
+        metrics_by_dimension(models, ["orders"], ["product_name"])

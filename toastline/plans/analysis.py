@@ -286,3 +286,33 @@ def customer_name_history(spark: SparkSession, root: str, table_root: str | None
     """
     return write_table(name_versions(read_raw(spark, root, "raw_customer_deliveries")), "customer_name_history",
                        table_root)
+
+
+def open_minutes(hours: DataFrame) -> DataFrame:
+    """Minutes that each store is open per weekday and hour; overlapping periods count once."""
+    minute = F.explode(F.sequence(F.greatest("opens_minute", F.lit(0)), F.least("closes_minute", F.lit(1440)) - 1))
+    periods = hours.where("opens_minute < closes_minute and opens_minute < 1440 and closes_minute > 0")
+    return (periods.select("store_id", F.col("weekday").cast("int").alias("weekday"), minute.alias("minute")).distinct()
+            .groupBy("store_id", "weekday", F.floor(F.col("minute") / 60).cast("int").alias("hour"))
+            .agg(F.count(F.lit(1)).cast("int").alias("open_minutes")))
+
+
+def store_hourly_capacity(spark: SparkSession, root: str) -> DataFrame:
+    """Orders per store, weekday and hour beside the open minutes, for planning shifts and hours.
+
+    `days` counts the dates of that weekday between the store's first and last order. Orders are counted
+    per date and hour first, so everything after that is as small as the calendar.
+    """
+    orders = RawTables.load(spark, root).orders.where("store_id is not null and ordered_at is not null").distinct()
+    hourly = orders.groupBy("store_id", F.to_date("ordered_at").alias("date"), F.hour("ordered_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("orders"))
+    span = hourly.groupBy("store_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    taken = hourly.groupBy("store_id", (F.weekday("date") + 1).alias("weekday"), "hour").agg(F.sum("orders").alias("orders"))
+    both = (open_minutes(read_raw(spark, root, "raw_store_hours")).join(taken, ["store_id", "weekday", "hour"], "full")
+            .join(span, "store_id", "left"))
+    until_first = F.pmod(F.col("weekday") - 1 - F.weekday("first"), F.lit(7))
+    days = F.floor((F.date_diff("last", "first") - until_first + 7) / 7)
+    return both.select("store_id", "weekday", "hour", F.coalesce("open_minutes", F.lit(0)).alias("open_minutes"),
+                       F.coalesce("orders", F.lit(0)).cast("bigint").alias("orders"),
+                       F.coalesce(days, F.lit(0)).cast("bigint").alias("days")).withColumn(
+        "orders_per_open_hour", F.try_divide(F.col("orders").cast("double"), F.col("days") * F.col("open_minutes") / 60))

@@ -139,3 +139,19 @@ SELECT id, CAST(row_number() OVER w AS INTEGER) AS version, name, delivered_at A
 FROM c WHERE before IS DISTINCT FROM name
 WINDOW w AS (PARTITION BY id ORDER BY delivered_at)
 """
+
+STORE_HOURLY_CAPACITY_SQL = """
+WITH o AS (SELECT DISTINCT * FROM raw_orders WHERE store_id IS NOT NULL AND ordered_at IS NOT NULL),
+taken AS (SELECT store_id, isodow(ordered_at) AS weekday, hour(ordered_at) AS hour, count(*) AS orders FROM o GROUP BY 1, 2, 3),
+dates AS (
+  SELECT store_id, unnest(generate_series(CAST(min(ordered_at) AS DATE), CAST(max(ordered_at) AS DATE), INTERVAL 1 DAY)) AS date
+  FROM o GROUP BY 1),
+days AS (SELECT store_id, isodow(date) AS weekday, count(*) AS days FROM dates GROUP BY 1, 2),
+open AS (
+  SELECT h.store_id, h.weekday, m // 60 AS hour, count(DISTINCT m) AS open_minutes
+  FROM raw_store_hours h JOIN range(1440) t(m) ON m >= h.opens_minute AND m < h.closes_minute GROUP BY 1, 2, 3)
+SELECT store_id, CAST(weekday AS INTEGER) AS weekday, CAST(hour AS INTEGER) AS hour,
+       CAST(coalesce(open_minutes, 0) AS INTEGER) AS open_minutes, coalesce(orders, 0) AS orders, coalesce(days, 0) AS days,
+       coalesce(orders, 0) / nullif(coalesce(days, 0) * coalesce(open_minutes, 0) / 60.0, 0) AS orders_per_open_hour
+FROM open FULL JOIN taken USING (store_id, weekday, hour) LEFT JOIN days USING (store_id, weekday)
+"""

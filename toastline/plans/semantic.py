@@ -61,9 +61,11 @@ DERIVED: dict[str, tuple[tuple[str, ...], Callable[[], Column]]] = {
 # Where each dimension lives: (table property on Models, its key, the fact column that reaches it).
 DIMENSIONS = {
     "location_id": ("orders", None), "customer_id": ("orders", None),
-    "location_name": ("bronze_locations", "location_id"), "tax_rate": ("bronze_locations", "location_id"),
-    "customer_type": ("gold_customers", "customer_id"),
-    "product_type": ("bronze_products", "product_id"),
+    **dict.fromkeys(("location_name", "tax_rate", "opened_date"), ("bronze_locations", "location_id")),
+    **dict.fromkeys(("customer_name", "customer_type", "first_ordered_at", "last_ordered_at"), ("gold_customers", "customer_id")),
+    **dict.fromkeys(("product_name", "product_type", "product_description", "product_price", "is_food_item", "is_drink_item"),
+                    ("bronze_products", "product_id")),
+    **dict.fromkeys(("is_food_order", "is_drink_order", "customer_order_number"), ("silver_orders", "order_id")),
 }
 
 
@@ -73,8 +75,15 @@ def _fact(models: Models, fact: str) -> DataFrame:
 
 
 def attach_dimensions(models: Models, fact: str, df: DataFrame, dims: Sequence[str]) -> DataFrame:
-    """Attach the requested dimension columns to a fact by following its many-to-one paths."""
+    """Attach the requested dimension columns to a fact by following its many-to-one paths.
+
+    A dimension that no path leads to is an error.
+    """
     have = set(df.columns)
+    reached = have | ({"location_id", "customer_id"} if "order_id" in have else set())
+    for d in dims:
+        if d not in reached and DIMENSIONS.get(d, ("", None))[1] not in reached:
+            raise ValueError(f"{fact} can't be sliced by {d!r}: no path leads there")
     need_order_keys = [d for d in ("location_id", "customer_id") if d not in have and (
         d in dims or any(DIMENSIONS.get(x, ("", None))[1] == d for x in dims))]
     if need_order_keys:

@@ -1,4 +1,4 @@
-"""Declared schemas of the raw tables and their delivery logs. Every field is nullable so bad rows reach the checks."""
+"""Declared schemas of the raw tables, opening hours and delivery logs. Every field is nullable so bad rows reach the checks."""
 
 from __future__ import annotations
 
@@ -24,6 +24,8 @@ RAW_SUPPLIES = _schema(("id", StringType()), ("name", StringType()), ("cost", Lo
 RAW_CUSTOMER_DELIVERIES = _schema(("id", StringType()), ("name", StringType()), ("delivered_at", TimestampNTZType()))
 RAW_ORDER_DELIVERIES = _schema(("order_id", StringType()), ("store_id", StringType()), ("order_total", LongType()),
                                ("ordered_at", TimestampNTZType()), ("loaded_at", TimestampNTZType()))
+RAW_STORE_HOURS = _schema(("store_id", StringType()), ("weekday", LongType()), ("opens_minute", LongType()),
+                          ("closes_minute", LongType()))
 
 RAW_SCHEMAS: dict[str, StructType] = {
     "raw_customers": RAW_CUSTOMERS,
@@ -34,7 +36,8 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "raw_supplies": RAW_SUPPLIES,
 }
 TABLE_SCHEMAS = RAW_SCHEMAS | {"raw_customer_deliveries": RAW_CUSTOMER_DELIVERIES,
-                               "raw_order_deliveries": RAW_ORDER_DELIVERIES}
+                               "raw_order_deliveries": RAW_ORDER_DELIVERIES,
+                               "raw_store_hours": RAW_STORE_HOURS}
 
 # The three catalogs that ship as CSV seed files.
 CATALOG_TABLES = ("raw_stores", "raw_products", "raw_supplies")
