@@ -74,3 +74,17 @@ def test_dimensions_without_a_path_are_refused(spark):
             metric_frame(models, [metric], by=[dimension])
     with pytest.raises(ValueError, match="product_name"):
         metrics_by_dimension(models, ["orders"], ["product_name"])
+
+
+def test_cumulative_revenue_is_carried_over_days_without_sales(spark):
+    root = data_dir("sf0.001")
+    named = cumulative_frame(Models.load(spark, root), "revenue", "day")
+    expected = reports.cumulative_revenue_by_day(spark, root)
+    assert _rows(named, ["metric_time", "cumulative_revenue"]) == _rows(expected, ["metric_time", "cumulative_revenue"])
+
+
+def test_every_store_has_a_total_up_to_the_last_quarter(spark):
+    rows = cumulative_frame(Models.load(spark, data_dir("sf0.001")), "order_total", "quarter", ["location_id"]).collect()
+    last = max(r.metric_time for r in rows)
+    assert {r.location_id for r in rows if r.metric_time == last} == {r.location_id for r in rows}
+    assert len({(r.location_id, r.metric_time) for r in rows}) == len(rows)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toastline.functions.dates import period_start
@@ -137,11 +137,22 @@ def growth_frame(models: Models, metric: str = "revenue", grain: str = "month",
     return with_prev.select("metric_time", *by, metric, prev, growth.alias(f"{metric}_growth"))
 
 
+STEPS = {"day": "1 day", "week": "7 days", "month": "1 month", "quarter": "3 months", "year": "1 year"}
+
+
 def cumulative_frame(models: Models, metric: str = "revenue", grain: str = "day",
                      by: Sequence[str] = ()) -> DataFrame:
-    """All-time running total of an additive metric per group, at the end of each period with data.
+    """All-time running total of an additive metric per group, in each period from the group's first on.
 
-    The running sum runs over one row per (group, period), after aggregation.
+    Periods without data carry the total over, up to the last period of any group, and have a NULL
+    metric. The running sum runs over one row per (group, period), after aggregation.
     """
     series = metric_frame(models, [metric], grain, by).where(F.col("metric_time").isNotNull())
-    return mx.running_total(series, metric, "metric_time", by, name=f"cumulative_{metric}")
+    last = series.agg(F.max("metric_time")).scalar()
+    totals = mx.running_total(series, metric, "metric_time", by, name=f"cumulative_{metric}")
+    following = F.lead("metric_time").over(Window.partitionBy(*by).orderBy("metric_time"))
+    periods = F.explode(F.sequence("metric_time", F.coalesce("_next", "_last"), F.expr(f"interval {STEPS[grain]}")))
+    carried = (totals.withColumn("_next", following).withColumn("_last", last).withColumn("_period", periods)
+               .where("_next is null or _period < _next"))
+    return carried.select(F.col("_period").alias("metric_time"), *by,
+                          F.when(F.col("_period") == F.col("metric_time"), F.col(metric)).alias(metric), f"cumulative_{metric}")
