@@ -16,6 +16,7 @@ another group are compared further, so work grows with the cluster and not with
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,8 +30,8 @@ from toastline.operators.graph import connected_components
 from toastline.session import cut_lineage
 
 SHINGLE = 5
-# 32 bands of 6 coordinates miss a pair of similarity 0.85 about three times in ten million.
-BANDS, ROWS = 32, 6
+# How often the bands may miss a pair that is just similar enough.
+MISSED = 3e-7
 # A unit compares at most two parts of a cluster, each of about this many texts and shingles.
 PART_TEXTS, PART_SHINGLES = 2_048, 2_000_000
 # Share of a part's size that the texts common to all parts of its cluster add to it.
@@ -52,7 +53,17 @@ def shingle_sets(block: Block) -> list[np.ndarray]:
     return sets
 
 
-def sketches(sets: list[np.ndarray], size: int = BANDS * ROWS) -> np.ndarray:
+def banding(percent: int) -> tuple[int, int]:
+    """Number of bands, and coordinates in each, that find pairs of at least this similarity.
+
+    A band has up to six coordinates, as long as it proposes a pair at the limit in three of ten cases.
+    """
+    alike = min(percent, 99) / 100
+    rows = max([1, *(n for n in range(2, 7) if alike**n > 0.3)])
+    return math.ceil(math.log(MISSED) / math.log(1 - alike**rows)), rows
+
+
+def sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
     """Fast similarity sketch of each set, a row of `size` numbers; an empty set keeps the maximum.
 
     Two sets agree in a coordinate with the probability of their Jaccard similarity.
@@ -74,17 +85,19 @@ def sketches(sets: list[np.ndarray], size: int = BANDS * ROWS) -> np.ndarray:
     return flat.reshape(-1, size)
 
 
-def _sketched(documents: DataFrame, key: str, text: str) -> DataFrame:
+def _sketched(documents: DataFrame, percent: int, key: str, text: str) -> DataFrame:
     """Per text: key, n_shingles, set_id (digest of the set; null without shingles) and band hashes."""
+    n_bands, n_rows = banding(percent)
+
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
                 sets = shingle_sets(block)
-                rows = sketches(sets).reshape(len(block), BANDS, ROWS)
-                bands = np.arange(BANDS, dtype=np.uint64)[None, :]
-                for i in range(ROWS):
+                rows = sketches(sets, n_bands * n_rows).reshape(len(block), n_bands, n_rows)
+                bands = np.arange(n_bands, dtype=np.uint64)[None, :]
+                for i in range(n_rows):
                     bands = mix(bands * np.uint64(31) + rows[:, :, i])
-                bands = pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel().astype(np.int64)), BANDS)
+                bands = pa.FixedSizeListArray.from_arrays(pa.array(bands.ravel().astype(np.int64)), n_bands)
                 yield pa.RecordBatch.from_arrays(
                     [batch["key"].slice(block.first, len(block)), pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None
@@ -203,7 +216,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
     for its group). Texts without words are linked with nothing. Rows that share a key count as one
     document; rows without a key stay alone and are kept.
     """
-    sketched = cut_lineage(_sketched(documents, key, text), "sketches")
+    sketched = cut_lineage(_sketched(documents, percent, key, text), "sketches")
     named = sketched.where("key is not null and set_id is not null")
     classes = cut_lineage(named.groupBy("set_id").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"),
                                                       F.first("bands").alias("bands")), "classes")
