@@ -29,6 +29,7 @@ from toastline.session import cut_lineage
 CAPACITY = 1024
 END_OF_TEXT = 2
 VOCABULARY = "byte_bpe_50k.tiktoken"
+SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 
 # The vocabulary's split rule. Where no two blanks meet, the shorter rule splits alike and faster.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
@@ -40,14 +41,14 @@ _RANK_SHIFT = 44  # ranks stay below 2**44, lengths above them in one sortable n
 @functools.cache
 def _encoders(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tuple(tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=table, special_tokens={})
+    return tuple(tiktoken.Encoding(name, pat_str=pattern, mergeable_ranks=table, special_tokens=SPECIAL_TOKENS)
                  for name, pattern in (("any", SPLIT), ("single", SPLIT_SINGLE_BLANKS)))
 
 
 def token_ids(text: str, ranks: bytes) -> list[int]:
-    """Token ids of a whole text; strings that name special tokens are ordinary text."""
+    """Token ids of a whole text; a string that names a special token becomes that token."""
     any_blanks, single_blanks = _encoders(ranks)
-    return (any_blanks if _TWO_BLANKS.search(text) else single_blanks).encode_ordinary(text)
+    return (any_blanks if _TWO_BLANKS.search(text) else single_blanks).encode(text, allowed_special="all")
 
 
 def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY, end: int = END_OF_TEXT,
