@@ -13,6 +13,7 @@ import datetime
 import functools
 import hashlib
 import re
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,16 @@ ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUV
 
 EMAIL = re.compile(r"([A-Za-z0-9][A-Za-z0-9._%+-]*)@((?:[A-Za-z0-9-]+\.)+)([A-Za-z]{2,})")
 IBAN = re.compile(r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]){11,30}\b")
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
+# Cards in the groups they are printed in; these are told apart from numbers before and after them.
+CARD = re.compile(r"""(?<![\w.+-])(?P<card>
+    (?:2[2-7]|[3-6]\d)\d\d([ -]?)\d{4}\2\d{4}\2\d{4}(?:\2\d{3})?
+  | 3\d{3}([ -]?)\d{6}\3\d{4,5}
+  )(?!\w)(?!\.\d)""", re.VERBOSE)
 NUMBER = re.compile(r"""(?<![\w.+-])(?:
     (?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4})
   | (?P<card>\d(?:[ -]?\d){12,18})
@@ -136,6 +147,34 @@ def _number(match: re.Match, key: bytes) -> tuple[str, str] | None:
     return "date", datetime.date.fromordinal(day).strftime(DATE_FORMS[kind])
 
 
+def _replace(text: str, pattern: re.Pattern, new: Callable[[re.Match], str | None], rest: Callable[[str], str]) -> str:
+    """Replace what `new` accepts of the pattern's matches, and apply `rest` to the text between.
+
+    A match may have taken in neighbouring numbers or words. So if it is refused, its parts that end
+    before a blank or hyphen are tried, and then the search goes on behind its first blank.
+    """
+    parts, done, start, refused = [], 0, 0, 0
+    while match := pattern.search(text, start):
+        first, last = match.span()
+        ends = [last, *(i for i in range(last - 1, first, -1) if text[i] in " -")]
+        if pattern is IBAN:
+            length = IBAN_LENGTHS.get(text[first:first + 2])
+            ends.sort(key=lambda end: len(text[first:end].replace(" ", "")) != length)
+        for end in ends:
+            part = pattern.fullmatch(text, first, end)
+            # In long runs of numbers some part always has a valid check digit: only one card is looked for in each.
+            if not part or pattern is NUMBER and (first < refused if part.lastgroup == "card" else text[end:end + 1] == "-"):
+                continue
+            if value := new(part):
+                parts += [rest(text[done:first]), value]
+                done = start = end
+                break
+        else:
+            blank = text.find(" ", first, last)
+            start, refused = (last if blank < 0 else blank), max(refused, last)
+    return "".join([*parts, rest(text[done:])])
+
+
 def pseudonymize_text(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with pseudonyms, and the kind of each value replaced."""
     found: list[str] = []
@@ -154,20 +193,16 @@ def pseudonymize_text(text: str, key: bytes) -> tuple[str, list[str]]:
         account = permute_characters(account, key, country)
         return _like(match[0], country + iban_digits(country, account) + account)
 
-    def number(match: re.Match) -> str:
+    def number(match: re.Match) -> str | None:
         new = _number(match, key)
         if new is None:
-            return match[0]
+            return None
         found.append(new[0])
         return new[1]
 
-    # New bank accounts and, further on, e-mail addresses are never read again as other numbers.
-    parts, at = [], 0
-    for match in IBAN.finditer(text):
-        if new := iban(match):
-            parts += [NUMBER.sub(number, text[at:match.start()]), new]
-            at = match.end()
-    text = "".join([*parts, NUMBER.sub(number, text[at:])])
+    # New bank accounts, cards and, further on, e-mail addresses are never read again as other numbers.
+    text = _replace(text, IBAN, iban, lambda between: _replace(
+        between, CARD, number, lambda other: _replace(other, NUMBER, number, str)))
     return (EMAIL.sub(email, text) if "@" in text else text), found
 
 
