@@ -140,11 +140,8 @@ class ZonedVectors:
 
         Returns anchor, window (from 0), rank (from 1), key and score; ties go to the smaller key.
         """
-        windows = anchors.agg(F.max(F.size("least"))).first()[0] or 1
-        near = anchors.repartitionByRange(self.groups, "block", "key").drop("block")
-        groups = cut_lineage(pack(near, ANCHORS, {"vector": self.width, "least": windows, "most": windows}, dict,
-                                  "key binary, label binary, vector binary, least binary, most binary"), "anchors")
-        reads = groups.join(self._reads(groups).withColumnRenamed("part", "block"), "block").drop("block")
+        groups = self.grouped(anchors)
+        reads = groups.join(self.reads(groups).withColumnRenamed("part", "block"), "block").drop("block")
         reads = reads.withColumnsRenamed({name: f"other_{name}" for name in groups.columns if name != "block"})
         met = self.blocks.join(reads.withColumn("block", F.explode("reads")).drop("reads"), "block")
 
@@ -158,7 +155,14 @@ class ZonedVectors:
         return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
                 .select("anchor", "window", "rank", "key", "score"))
 
-    def _reads(self, groups: DataFrame) -> DataFrame:
+    def grouped(self, anchors: DataFrame) -> DataFrame:
+        """Anchors that lie close on the curve, packed together."""
+        windows = anchors.agg(F.max(F.size("least"))).first()[0] or 1
+        near = anchors.repartitionByRange(self.groups, "block", "key").drop("block")
+        return cut_lineage(pack(near, ANCHORS, {"vector": self.width, "least": windows, "most": windows}, dict,
+                                "key binary, label binary, vector binary, least binary, most binary"), "anchors")
+
+    def reads(self, groups: DataFrame) -> DataFrame:
         """For each group of anchors, the blocks whose zones can hold a score inside one of its windows."""
         width = self.width
 

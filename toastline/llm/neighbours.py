@@ -60,7 +60,7 @@ class InvertedFiles:
         self.bounds = np.searchsorted(near.ravel()[order], np.arange(pivots + 1))
 
     def footrule(self, near: np.ndarray) -> np.ndarray:
-        """Distance of each vector to a query with these nearest pivots; a missing pivot counts as last."""
+        """Distance of each vector to a query with these nearest pivots; a missing pivot counts as `depth` places away."""
         saved = np.zeros(self.count, np.int64)
         for place, pivot in enumerate(near):
             first, last = self.bounds[pivot], self.bounds[pivot + 1]
