@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from toastline.llm.vector_blocks import Arrays, finite, matrix, pack, pairs
 from toastline.session import cut_lineage
 
-BLOCK = 4096
+BLOCK = 16_384
 QUERIES = 1024
 PIVOTS = 512
 POSTED = 4  # a vector is posted under one in so many pivots
-READ = 8  # a query reads the files of one in so many pivots
-LEAST_SHARE = 0.02  # of a block's vectors are ranked by inner product, besides
+READ = 16  # a query reads the files of one in so many pivots
+LEAST_SHARE = 0.08  # of a block's vectors are ranked by inner product, besides
 PER_RESULT = 20  # so many for each result wanted
 
 
@@ -56,13 +56,13 @@ class InvertedFiles:
     def __init__(self, near: np.ndarray, pivots: int):
         self.count, self.depth = near.shape
         order = np.argsort(near, axis=None, kind="stable")
-        self.vector, self.place = order // self.depth, order % self.depth
-        self.bounds = np.searchsorted(near.ravel()[order], np.arange(pivots + 1))
+        self.vector, self.place = order // self.depth, (order % self.depth).astype(np.int32)
+        self.bounds = np.searchsorted(near.ravel()[order], np.arange(pivots + 1)).tolist()
 
     def footrule(self, near: np.ndarray) -> np.ndarray:
         """Distance of each vector to a query with these nearest pivots; a missing pivot counts as `depth` places away."""
-        saved = np.zeros(self.count, np.int64)
-        for place, pivot in enumerate(near):
+        saved = np.zeros(self.count, np.int32)
+        for place, pivot in enumerate(near.tolist()):
             first, last = self.bounds[pivot], self.bounds[pivot + 1]
             saved[self.vector[first:last]] += self.depth - np.abs(self.place[first:last] - place)
         return self.depth * len(near) - saved
@@ -131,7 +131,7 @@ def _search_block(row: dict[str, bytes], pivots: np.ndarray, nearest: int) -> It
         distance = files.footrule(near)
         close = distance <= np.partition(distance, ranked - 1)[ranked - 1]
         rows = np.flatnonzero(close[number] & able & (keys != own))
-        score = (vectors[rows] * query).sum(axis=1)
+        score = np.einsum("ij,j->i", vectors[rows], query)
         order = np.lexsort((keys[rows], -score))[:nearest]
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(order), own)), pa.array(keys[rows][order]),
                                           pa.array(score[order])], ["query_id", "key", "score"])
