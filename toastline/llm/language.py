@@ -20,8 +20,8 @@ from toastline.llm.text_arrays import LOWER, blocks
 
 UNKNOWN = "und"
 LANE = 256
-SAMPLE_TEXTS = 64
-SAMPLE_CHARS = 1_000
+SAMPLE_TEXTS = 1_000
+PASSAGE = 600
 SAMPLE_BYTES = 40_000
 
 # Letters of any script keep their bytes, ASCII letters in lower case; the rest separates words.
@@ -137,20 +137,23 @@ class LanguageModel:
 def learn_languages(documents: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
     """Sample text for each language that labels at least one text with a letter.
 
-    Per language, `SAMPLE_TEXTS` texts chosen by a hash of their key give their first `SAMPLE_CHARS`
-    characters each, up to `SAMPLE_BYTES` in total, whatever the size of the corpus.
+    Texts come in the order of a hash of their key, at most `SAMPLE_TEXTS` per language. Each gives one
+    passage of up to `PASSAGE` characters, whose place in the text the hash decides as well, until the
+    language has `SAMPLE_BYTES`. So every part of a text is learned from, whatever the size of the corpus.
     """
     labelled = documents.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
     by_hash = Window.partitionBy(lang).orderBy(F.xxhash64(key), key)
     chosen = (labelled.select(key, lang).withColumn("_nth", F.row_number().over(by_hash))
               .where(F.col("_nth") <= SAMPLE_TEXTS).select(F.col(key).alias("_key"), "_nth"))
+    place = F.pmod(F.xxhash64(key, "_nth"), F.greatest(F.length(text) - PASSAGE, F.lit(0)) + 1).cast("int")
     # SAMPLE_TEXTS keys per language, so always small enough to broadcast.
     rows = (labelled.join(F.broadcast(chosen), F.col(key) == F.col("_key"))
-            .select(lang, "_nth", F.left(text, F.lit(SAMPLE_CHARS)).alias("part")).collect())
-    parts: dict[str, list[bytes]] = {}
+            .select(lang, "_nth", F.substring(text, place + 1, F.lit(PASSAGE)).alias("part")).collect())
+    parts: dict[str, bytes] = {}
     for row in sorted(rows, key=lambda r: (r[lang], r["_nth"])):
-        parts.setdefault(row[lang], []).append(row["part"].encode())
-    return LanguageModel({name: _LETTERS[np.frombuffer(b" ".join(own)[:SAMPLE_BYTES], np.uint8)].tobytes()
+        if len(so_far := parts.get(row[lang], b"")) < SAMPLE_BYTES:
+            parts[row[lang]] = so_far + b" " * bool(so_far) + row["part"].encode()
+    return LanguageModel({name: _LETTERS[np.frombuffer(own[:SAMPLE_BYTES], np.uint8)].tobytes()
                           for name, own in parts.items()})
 
 

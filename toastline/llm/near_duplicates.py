@@ -36,7 +36,7 @@ MISSED = 3e-7
 PART_TEXTS, PART_SHINGLES = 2_048, 2_000_000
 # Share of a part's size that the texts common to all parts of its cluster add to it.
 COMMON = 1 / 8
-COLUMNS = 4_096
+COLUMNS, ROWS = 4_096, 256
 
 
 def shingle_sets(block: Block) -> list[np.ndarray]:
@@ -120,13 +120,16 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
     row, column = row[common], np.unique(column[common], return_inverse=True)[1]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    shared = np.zeros((len(sets), len(sets)), np.float32)
+    shared = np.zeros((len(sets), len(sets)), np.float32)  # counts below 2**24, which it holds exactly
+    parts = [slice(first, first + ROWS) for first in range(0, len(sets), ROWS)]
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
         here = slice(*np.searchsorted(column, [first, first + COLUMNS]))
         present = np.zeros((len(sets), min(COLUMNS, int(column[-1]) + 1 - first)), np.float32)
         present[row[here], column[here] - first] = 1
-        shared += present @ present.T
-    similar = shared * (100 + percent) >= percent * (size[:, None] + size[None, :])
+        for part in parts:
+            shared[part] += present[part] @ present.T
+    similar = np.concatenate([shared[part].astype(np.int64) * (100 + percent) >= percent * (size[part, None] + size)
+                              for part in parts])
     links, left = [], np.ones(len(sets), bool)
     for start in range(len(sets)):
         reached = np.array([start]) if left[start] else np.zeros(0, np.int64)

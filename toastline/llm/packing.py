@@ -35,6 +35,9 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 SPLIT_SINGLE_BLANKS = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 _TWO_BLANKS = re.compile(r"\s\s")
+# The split rule tracks back over every blank of a run, so very long runs are cut out first. A run is one
+# piece, but its last blank belongs to what follows. Separators U+001C to U+001F are no blanks here.
+LONG_RUN = re.compile(r"[^\S\x1c-\x1f]{1000,}+")
 _RANK_SHIFT = 44  # ranks stay below 2**44, lengths above them in one sortable number
 
 
@@ -48,6 +51,14 @@ def _encoders(ranks: bytes) -> tuple[tiktoken.Encoding, tiktoken.Encoding]:
 def token_ids(text: str, ranks: bytes) -> list[int]:
     """Token ids of a whole text; a string that names a special token becomes that token."""
     any_blanks, single_blanks = _encoders(ranks)
+    if run := LONG_RUN.search(text):
+        ids, at = [], 0
+        while run:
+            ends = run.end() == len(text) or text.startswith(tuple(SPECIAL_TOKENS), run.end())
+            until = run.end() if ends else run.end() - 1
+            ids += token_ids(text[at:run.start()], ranks) + any_blanks.encode_ordinary(text[run.start():until])
+            at, run = until, LONG_RUN.search(text, run.end())
+        return ids + token_ids(text[at:], ranks)
     return (any_blanks if _TWO_BLANKS.search(text) else single_blanks).encode(text, allowed_special="all")
 
 

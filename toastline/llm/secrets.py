@@ -9,6 +9,8 @@ leaves. Known harmless strings are suppressed by an allow-list of patterns.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,17 @@ HEXADECIMAL = r"[0-9a-f]{24,}"
 SHORTEST_ASSIGNED = 6
 
 WINDOW = 20
+PIECE = 1000  # windows examined together
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
 # Bits per character that a window must reach, by the class of its candidate. Random windows of 20
 # characters average 3.4 bits in hexadecimal and 3.9 bits or more in letters and digits.
 CLASSES = (("hex", r"^[0-9a-fA-F]+$", 3.0), ("mixed", r"^(?=.*[0-9])(?=.*[A-Za-z])", 3.6))
 # Strings that look random but are not secret: version 4 identifiers, paths, and names that join words.
-ALLOWED = (r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$",
-           r"^/?([A-Za-z]+[0-9]{0,4}/)+[A-Za-z]*[0-9]{0,4}$",
-           r"^([A-Za-z]+[0-9]{0,4}[_=-]+)+[A-Za-z]*[0-9]{0,4}$")
+IDENTIFIER = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
+# Words of a path or name are letters with up to four digits after them. Each pair of patterns says what
+# such a string must hold and what it can't hold; neither repeats a group, so length doesn't matter.
+JOINED_WORDS = ((r"[A-Za-z0-9]/", r"[_=+-]|//|^/?[0-9]|[0-9][A-Za-z]|[0-9]{5}|/[0-9]{1,4}/"),
+                (r"[_=-]", r"^[0-9_=-]|[+/]|[0-9][A-Za-z]|[0-9]{5}|[_=-][0-9]{1,4}[_=-]"))
 
 
 KINDS = ("assign", "access", "hex", "random")
@@ -56,48 +61,51 @@ def _matches(text: Column, pattern: str, kind: str, keep=None) -> Column:
     return F.when(text.rlike(pattern), F.aggregate(pairs, start, step, lambda s: s["spans"]))
 
 
-def _weighted_log(count: Column) -> Column:
-    """c * log2(c), the part of a window's entropy that depends on one character's count."""
-    return F.when(count > 0, count * F.log2(count)).otherwise(0.0)
+def _gain(character: Column, text: Column, window: int) -> Column:
+    """By how much one more `character` raises the sum of c * log2(c) over the counts in `text`."""
+    raised = [count * math.log2(count) if count else 0.0 for count in range(window + 1)]
+    gains = F.array(*[F.lit(after - before) for before, after in zip(raised, raised[1:])])
+    return F.get(gains, F.length(text) - F.length(F.replace(text, character, F.lit(""))))
 
 
 def window_entropy(value: Column, window: int = WINDOW) -> Column:
     """Highest Shannon entropy, in bits per character, of any window of an ASCII string.
 
-    The state holds the counts of the characters in the window and the sum of c * log2(c); each step
+    The state holds the window's characters and the sum of c * log2(c) over their counts; each step
     changes the two counts that the window's move touches.
     """
-    state = F.struct(F.array_repeat(F.lit(0), 128).alias("counts"), F.lit(0.0).alias("total"),
-                     F.lit(float("inf")).alias("least"))
+    state = F.struct(F.lit("").alias("inside"), F.lit(0.0).alias("total"), F.lit(float("inf")).alias("least"))
 
-    def change(state: Column, code: Column, by: int) -> Column:
-        count = F.element_at(state["counts"], code + 1)
-        counts = F.transform(state["counts"], lambda c, i: c + F.when(i == code, by).otherwise(0))
-        return F.struct(counts.alias("counts"),
-                        (state["total"] - _weighted_log(count) + _weighted_log(count + by)).alias("total"),
-                        state["least"].alias("least"))
+    def step(state: Column, character: Column) -> Column:
+        inside = state["inside"]
+        full = F.length(inside) == window
+        rest = F.when(full, F.substring(inside, 2, window)).otherwise(inside)
+        total = (state["total"] + _gain(character, rest, window)
+                 - F.when(full, _gain(F.left(inside, F.lit(1)), rest, window)).otherwise(0.0))
+        # A sum is complete once the window is; it is compared in the step after.
+        least = F.when(full, F.least(state["least"], state["total"])).otherwise(state["least"])
+        return F.struct(F.concat(rest, character).alias("inside"), total.alias("total"), least.alias("least"))
 
-    def code(at: Column) -> Column:
-        return F.ascii(F.substring(value, at, F.lit(1)))
+    return F.aggregate(F.split(value, ""), state, step, lambda s: F.log2(F.lit(float(window))) - F.when(
+        F.length(s["inside"]) == window, F.least(s["least"], s["total"])).otherwise(s["least"]) / window)
 
-    def step(state: Column, at: Column) -> Column:
-        added = change(state, code(at), 1)
-        full = F.when(at > window, change(added, code(at - window), -1)).otherwise(added)
-        least = F.when(at >= window, F.least(full["least"], full["total"])).otherwise(full["least"])
-        return F.struct(full["counts"].alias("counts"), full["total"].alias("total"), least.alias("least"))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(value)), state, step,
-                       lambda s: F.log2(F.lit(float(window))) - s["least"] / window)
+def is_allowed(value: Column) -> Column:
+    """True for strings of a harmless form, however long."""
+    allowed = value.rlike(IDENTIFIER)
+    for needed, barred in JOINED_WORDS:
+        allowed = allowed | (value.rlike(needed) & ~value.rlike(barred))
+    return allowed
 
 
 def _looks_random(value: Column) -> Column:
-    allowed = F.lit(False)
-    for pattern in ALLOWED:
-        allowed = allowed | value.rlike(pattern)
     limit = F.lit(None).cast("double")
     for _, pattern, bits in reversed(CLASSES):
         limit = F.when(value.rlike(pattern), bits).otherwise(limit)
-    return F.when(limit.isNull() | allowed, False).otherwise(window_entropy(value) >= limit)
+    # Pieces overlap, so that each window lies in one; the search ends with the first random piece.
+    starts = F.sequence(F.lit(1), F.greatest(F.length(value) - WINDOW + 1, F.lit(1)), F.lit(PIECE))
+    random = F.exists(starts, lambda at: window_entropy(F.substring(value, at, F.lit(PIECE + WINDOW - 1))) >= limit)
+    return F.when(limit.isNull() | is_allowed(value), False).otherwise(random)
 
 
 def scan_secrets(documents: DataFrame, text: str = "text", into: str = "secrets") -> DataFrame:
