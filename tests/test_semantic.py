@@ -1,12 +1,15 @@
 """Named metrics agree with the dedicated reports built from the same marts."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from data_folders import data_dir
 from toastline.plans import reports
 from toastline.plans.dimensions import metrics_by_dimension
 from toastline.plans.models import Models
-from toastline.plans.semantic import cumulative_frame, growth_frame, metric_frame
+from toastline.plans.semantic import attach_dimensions, cumulative_frame, growth_frame, metric_frame
+from toastline.sources.raw import RawTables
+from toastline.sources.schemas import RAW_CUSTOMERS, RAW_ITEMS, RAW_ORDERS, RAW_PRODUCTS, RAW_SUPPLIES
 
 
 def _rows(df, cols):
@@ -88,3 +91,23 @@ def test_every_store_has_a_total_up_to_the_last_quarter(spark):
     last = max(r.metric_time for r in rows)
     assert {r.location_id for r in rows if r.metric_time == last} == {r.location_id for r in rows}
     assert len({(r.location_id, r.metric_time) for r in rows}) == len(rows)
+
+
+def test_busy_customers_and_missing_orders_spread_over_tasks(spark):
+    orders = spark.createDataFrame([(f"o{i}", "s", "guest", 1, 0, 1, None) for i in range(400)], RAW_ORDERS)
+    items = spark.createDataFrame([(f"i{i}", f"o{i}" if i < 400 else None, "A") for i in range(800)], RAW_ITEMS)
+    raw = RawTables(orders=orders, items=items, customers=spark.createDataFrame([("guest", "Guest")], RAW_CUSTOMERS),
+                    products=spark.createDataFrame([], RAW_PRODUCTS), supplies=spark.createDataFrame([], RAW_SUPPLIES))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        named = attach_dimensions(Models(raw), "items", Models(raw).bronze_order_items, ["customer_name"])
+        tasks = named.groupBy("customer_name", F.spark_partition_id()).count().collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    for name in ("Guest", None):
+        sizes = [row["count"] for row in tasks if row["customer_name"] == name]
+        assert sum(sizes) == 400 and max(sizes) <= 200

@@ -8,7 +8,7 @@ from data_folders import data_dir
 from toastline.plans.checks import assertion_failures, data_test_run, table_profile
 from toastline.plans.models import Models, model_build_run, time_spine_job
 from toastline.sources.raw import RawTables
-from toastline.sources.tables import read_table, write_table
+from toastline.sources.tables import publish_view, read_table, write_table
 
 
 def test_overlapping_runs_all_succeed(spark, tmp_path):
@@ -32,3 +32,9 @@ def test_assertions_and_profile_are_complete_for_empty_tables(spark):
     report = assertion_failures(Models(empty))
     assert report.count() == 22 and report.where(F.col("failures") > 0).count() == 0
     assert table_profile("raw_orders", raw.orders.limit(0)).count() == len(raw.orders.columns)
+
+
+def test_a_published_view_can_be_read_by_name(spark):
+    publish_view(spark.range(4).where("id > 1"), "chosen_numbers")
+    assert [row.id for row in spark.table("chosen_numbers").sort("id").collect()] == [2, 3]
+    assert spark.sql("SELECT sum(id) AS total FROM chosen_numbers").first().total == 5

@@ -8,17 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def left_join_spread_nulls(left: DataFrame, right: DataFrame, key: str, spread_by: str) -> DataFrame:
+def left_join_spread_nulls(left: DataFrame, right: DataFrame, key: str, spread_by: str | None = None) -> DataFrame:
     """Left outer equi-join on `key` whose NULL keys are spread over all shuffle partitions.
 
     A NULL key never matches, but a plain join still hashes every NULL-key row
     to one partition. Here the shuffle key of such a row is replaced by a
-    per-row value (from `spread_by`), and the join condition still requires the
+    per-row value (from `spread_by`, or from the whole row), and the join condition still requires the
     original key to be non-NULL, so the result is exactly the plain left join.
     Output: all left columns, then the right columns other than `key`.
     """
     r_cols = [c for c in right.columns if c != key]
-    shuffle_key = F.coalesce(F.col(key), F.concat(F.lit("\u0000"), F.col(spread_by).cast("string")))
+    own = F.col(spread_by) if spread_by else F.xxhash64(*left.columns)
+    shuffle_key = F.coalesce(F.col(key), F.concat(F.lit("\u0000"), own.cast("string")))
     lhs = left.withColumn("_jk", shuffle_key).alias("_l")
     rhs = right.where(F.col(key).isNotNull()).withColumnRenamed(key, "_rk").alias("_r")
     cond = (F.col("_l._jk") == F.col("_r._rk")) & F.col(f"_l.{key}").isNotNull()

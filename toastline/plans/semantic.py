@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from toastline.functions.dates import period_start
 from toastline.operators import metrics as mx
+from toastline.operators.joins import left_join_spread_nulls, salted_left_join
 from toastline.plans.models import Models
 
 
@@ -77,7 +78,8 @@ def _fact(models: Models, fact: str) -> DataFrame:
 def attach_dimensions(models: Models, fact: str, df: DataFrame, dims: Sequence[str]) -> DataFrame:
     """Attach the requested dimension columns to a fact by following its many-to-one paths.
 
-    A dimension that no path leads to is an error.
+    A dimension that no path leads to is an error. Rows without an order and the rows of one busy
+    customer, store or product are spread over many tasks.
     """
     have = set(df.columns)
     reached = have | ({"location_id", "customer_id"} if "order_id" in have else set())
@@ -88,14 +90,15 @@ def attach_dimensions(models: Models, fact: str, df: DataFrame, dims: Sequence[s
         d in dims or any(DIMENSIONS.get(x, ("", None))[1] == d for x in dims))]
     if need_order_keys:
         # Distinct key values: an order delivered twice maps its items to its store and customer once.
-        keys = models.bronze_orders.select(F.col("order_id").alias("_oid"), *need_order_keys).distinct()
-        df = df.join(keys, df.order_id == keys._oid, "left").drop("_oid")
+        keys = models.bronze_orders.select("order_id", *need_order_keys).distinct()
+        df = left_join_spread_nulls(df, keys, "order_id")
     for d in dims:
         if d in df.columns:
             continue
         table, key = DIMENSIONS[d]
-        dim = getattr(models, table).select(F.col(key).alias("_dk"), d).where(F.col("_dk").isNotNull()).distinct()
-        df = df.join(dim, df[key] == dim._dk, "left").drop("_dk")
+        dim = getattr(models, table).select(key, d).where(F.col(key).isNotNull()).distinct()
+        # Only orders are too many to be repeated for each salt, and no order holds many rows.
+        df = left_join_spread_nulls(df, dim, key) if key == "order_id" else salted_left_join(df, dim, key)
     return df
 
 
