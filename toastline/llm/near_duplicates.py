@@ -36,7 +36,7 @@ MISSED = 3e-7
 PART_TEXTS, PART_SHINGLES = 2_048, 2_000_000
 # Share of a part's size that the texts common to all parts of its cluster add to it.
 COMMON = 1 / 8
-COLUMNS, ROWS = 4_096, 256
+COLUMNS, ROWS = 1_024, 256
 
 
 def shingle_sets(block: Block) -> list[np.ndarray]:
@@ -109,17 +109,31 @@ def _sketched(documents: DataFrame, percent: int, key: str, text: str) -> DataFr
             .mapInArrow(sketch, f"key {kind}, n_shingles long, set_id binary, bands array<long>"))
 
 
+def _places(common: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """Where the values of one sorted array stand in another, for those that do."""
+    place = np.searchsorted(common, own)
+    found = place < len(common)
+    found[found] = common[place[found]] == own[found]
+    return place[found].astype(np.int32)
+
+
 def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links (i, first of i's group) that join exactly the sets connected by similar pairs.
 
     Two sets are similar if 100 * intersection >= percent * union.
     """
     size = np.array([len(s) for s in sets])
-    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    row, common = np.repeat(np.arange(len(sets)), size), count[column] > 1
-    row, column = row[common], np.unique(column[common], return_inverse=True)[1]
+    # Only shingles of several sets matter; they get small numbers before anything is laid out.
+    values = np.sort(np.concatenate(sets))
+    common = np.unique(values[1:][values[1:] == values[:-1]])
+    del values
+    columns = [_places(common, own) for own in sets]
+    row = np.repeat(np.arange(len(sets), dtype=np.int32), [len(own) for own in columns])
+    column = np.concatenate(columns)
+    del columns
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
+    del order
     shared = np.zeros((len(sets), len(sets)), np.float32)  # counts below 2**24, which it holds exactly
     parts = [slice(first, first + ROWS) for first in range(0, len(sets), ROWS)]
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
