@@ -62,10 +62,9 @@ def fit(rows: list[np.ndarray], labels: np.ndarray, model: NgramModel) -> tuple[
         w[np.abs(zs) <= model.l1] = 0
         return w
 
-    rows = [np.append(r, size) for r in rows]
     for _ in range(model.epochs):
         for i in order.permutation(len(rows)):
-            at = rows[i]
+            at = np.append(rows[i], size)  # one at a time: a second copy of all rows would double the memory
             w = weights(at)
             g = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - labels[i]
             g *= model.label_weights[labels[i]]
