@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toastline.llm.text_arrays import WORDS_AND_SYMBOLS, Block, blocks, mix, words
+from toastline.llm.text_arrays import WORDS_AND_SYMBOLS, Block, blocks, mix, release_memory, releasing, words
 
 
 @dataclass(frozen=True)
@@ -108,6 +108,7 @@ class Weights:
                 both = np.unique((text[heavy] << model.bits) | feature[heavy])
                 weight = table[both & ((1 << model.bits) - 1)]
                 sums.append(np.bincount(both >> model.bits, weight, len(block)))
+            release_memory()
             return pa.array(1 / (1 + np.exp(-np.clip(np.concatenate(sums) + bias, -35, 35))))
 
         return score(text)
@@ -128,6 +129,7 @@ def train(texts: DataFrame, labels: DataFrame, label: str, model: NgramModel,
     examples = (texts.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
                 .join(F.broadcast(chosen), "_key").select("_key", "_text", "_label"))
 
+    @releasing
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
@@ -137,6 +139,7 @@ def train(texts: DataFrame, labels: DataFrame, label: str, model: NgramModel,
                      pa.array(lists, pa.list_(pa.int32()))], ["_order", "_label", "features"])
                 at += len(lists)
 
+    @releasing
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, targets, rows = [], [], []
         for batch in batches:

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from toastline.llm.text_arrays import NOT_BLANK, Block, blocks, grams, mix, words
+from toastline.llm.text_arrays import NOT_BLANK, Block, blocks, grams, mix, releasing, words
 from toastline.operators.graph import connected_components
 from toastline.session import cut_lineage
 
@@ -33,7 +33,7 @@ SHINGLE = 5
 # How often the bands may miss a pair that is just similar enough.
 MISSED = 3e-7
 # A unit compares at most two parts of a cluster, each of about this many texts and shingles.
-PART_TEXTS, PART_SHINGLES = 2_048, 2_000_000
+PART_TEXTS, PART_SHINGLES = 1_024, 1_000_000
 # Share of a part's size that the texts common to all parts of its cluster add to it.
 COMMON = 1 / 8
 COLUMNS, ROWS = 1_024, 256
@@ -89,6 +89,7 @@ def _sketched(documents: DataFrame, percent: int, key: str, text: str) -> DataFr
     """Per text: key, n_shingles, set_id (digest of the set; null without shingles) and band hashes."""
     n_bands, n_rows = banding(percent)
 
+    @releasing
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch["text"]):
@@ -157,6 +158,7 @@ def spanning_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]
 
 def _confirmed_links(texts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between texts of the same unit, confirmed on their full shingle sets."""
+    @releasing
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit, keys, sets = None, [], []
         links: list[tuple] = []

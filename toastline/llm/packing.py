@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from toastline.llm.text_arrays import releasing
 from toastline.session import cut_lineage
 
 CAPACITY = 1024
@@ -74,6 +75,7 @@ def token_pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY
         ranks = documents.sparkSession.sparkContext.broadcast(file.read())
     key_type = documents.schema[key].dataType
 
+    @releasing
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:

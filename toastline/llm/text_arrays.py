@@ -6,7 +6,9 @@ find all words of a block with numpy and hash them in one pass, so no Python cod
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import ctypes
+import functools
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,26 @@ WORDS_AND_SYMBOLS = 2 - LETTER_OR_DIGIT
 WORDS_AND_SYMBOLS[_BLANKS] = 0
 
 
+def release_memory() -> None:
+    """Give memory that was freed back to the system.
+
+    Python workers outlive their tasks. What they keep for later use is missing to the executor beside them.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
+
+
+def releasing(work: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable:
+    """A task's function over Arrow batches that gives its memory back when it has ended."""
+    @functools.wraps(work)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from work(batches)
+        release_memory()
+
+    return run
+
+
 class Block:
     """Consecutive texts of a batch: `data` holds their bytes, text i is data[bounds[i]:bounds[i+1]]."""
 
