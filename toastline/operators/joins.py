@@ -40,17 +40,24 @@ def attach(fact: DataFrame, dimension: DataFrame, key: str, columns: Sequence[st
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, key: str, right_key: str | None = None,
-                     salts: int = 16) -> DataFrame:
-    """Left outer equi-join that spreads the left rows of every key over `salts` tasks.
+                     salts: int = 16, busy_rows: int = 100_000) -> DataFrame:
+    """Left outer equi-join that spreads the left rows of every busy key over `salts` tasks.
 
-    For a large left side and a narrow right side that has few rows per key: each right row is
-    repeated once per salt, and each left row gets one salt from its own hash. NULL keys, which never
+    For a large left side and a narrow right side that has few rows per key. Keys with over `busy_rows`
+    left rows are busy, so there are few: their right rows are repeated once per salt, and each of their
+    left rows gets one salt from its own hash. All other right rows are sent once. NULL keys, which never
     match, are spread too. The result equals the plain left join.
     """
     rk = right_key or key
     columns = [c for c in right.columns if c != rk]
-    lhs = left.withColumn("_salt", F.pmod(F.xxhash64(*left.columns), F.lit(salts)).cast("int"))
-    rhs = right.where(F.col(rk).isNotNull()).select(
-        F.col(rk).alias("_rk"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_rsalt"), *columns)
+    # A hash is enough to find busy keys: one that another key shares is spread without need.
+    busy = F.broadcast(left.where(F.col(key).isNotNull()).groupBy(F.xxhash64(key).alias("_busy"))
+                       .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > busy_rows).select("_busy"))
+    spread = F.pmod(F.xxhash64(*left.columns), F.lit(salts)).cast("int")
+    lhs = left.join(busy, F.xxhash64(key) == F.col("_busy"), "left").withColumn(
+        "_salt", F.when(F.col("_busy").isNotNull() | F.col(key).isNull(), spread).otherwise(0))
+    last = F.when(F.col("_busy").isNotNull(), salts - 1).otherwise(0)
+    rhs = right.where(F.col(rk).isNotNull()).join(busy, F.xxhash64(rk) == F.col("_busy"), "left").select(
+        F.col(rk).alias("_rk"), F.explode(F.sequence(F.lit(0), last)).alias("_rsalt"), *columns)
     joined = lhs.join(rhs, (F.col(key) == F.col("_rk")) & (F.col("_salt") == F.col("_rsalt")), "left")
     return joined.select(*left.columns, *columns)

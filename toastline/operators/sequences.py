@@ -20,7 +20,8 @@ def frequent_sequences(events: DataFrame, percent: float = 5) -> DataFrame:
     first reduced to the earliest of each item between two such times. So a busy owner's events are
     spread over many tasks and never multiplied by the number of sequences.
     """
-    events = cut_lineage(events.select("owner", "item", "at").distinct(), "events")
+    # Owners are only told apart, so 128 bits stand for each, however long its id.
+    events = cut_lineage(events.select(F.unhex(F.md5("owner")).alias("owner"), "item", "at").distinct(), "events")
     total = events.agg(F.count_distinct("owner")).first()[0]
     held = events.groupBy("owner", "item").agg(F.min("at").alias("end")).select("owner", F.array("item").alias("items"), "end")
     found = None

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toastline.functions.flags import ACCEPTED_PRODUCT_TYPES, CUSTOMER_TYPES
@@ -34,19 +34,23 @@ ASSERTIONS = (
 def _model_pass(df: DataFrame, model: str, checks: list[tuple[str, str]]) -> DataFrame:
     """Evaluate a model's not_null, unique and accepted_values checks in one grouped pass.
 
-    The checked columns are unpivoted to (column, value) and grouped once;
-    each value's count gives NULL rows, repeated values and unexpected values
-    per column. Partial aggregation keeps a hot value from piling into one task.
+    The checked columns are unpivoted and grouped once by a 128-bit digest of each value, which is
+    shorter than most ids; the counts give NULL rows, repeated values and unexpected values per
+    column. Partial aggregation keeps a hot value from piling into one task.
     """
     cols = sorted({c for c, _ in checks})
-    pairs = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])).alias("_p"))
-    per_value = pairs.groupBy("_p.column_name", "_p.value").agg(F.count(F.lit(1)).alias("_n"))
-    per_col = per_value.groupBy("column_name").agg(
+
+    def cell(number: int, column: str) -> Column:
+        text = F.col(column).cast("string")
+        return F.struct(F.lit(number).alias("column"), F.unhex(F.md5(text)).alias("value"),
+                        F.coalesce(~text.isin(list(CUSTOMER_TYPES)), F.lit(False)).alias("unexpected"))
+
+    cells = df.select(F.inline(F.array(*[cell(number, column) for number, column in enumerate(cols)])))
+    per_value = cells.groupBy("column", "value", "unexpected").agg(F.count(F.lit(1)).alias("_n"))
+    per_col = per_value.groupBy(F.get(F.array(*map(F.lit, cols)), F.col("column")).alias("column_name")).agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("_n"))), F.lit(0)).alias("not_null"),
         F.count_if(F.col("value").isNotNull() & (F.col("_n") > 1)).alias("unique"),
-        F.coalesce(F.sum(F.when(F.col("value").isNotNull() & ~F.col("value").isin(list(CUSTOMER_TYPES)),
-                                F.col("_n"))), F.lit(0)).alias("accepted_values"))
+        F.coalesce(F.sum(F.when(F.col("unexpected"), F.col("_n"))), F.lit(0)).alias("accepted_values"))
     wanted = F.array(*[F.struct(F.lit(c).alias("c"), F.lit(k).alias("k")) for c, k in checks])
     picked = per_col.select("*", F.explode(wanted).alias("_w")).where(F.col("_w.c") == F.col("column_name"))
     return picked.select(F.lit(model).alias("model"), "column_name", F.col("_w.k").alias("check"),
