@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 from data_folders import data_dir
-from toastline.operators.dependencies import column_rules
+from toastline.operators.dependencies import _hashed, _in_repeated_groups, column_rules
 from toastline.plans.keys import column_dependencies
 from toastline.sources.raw import RawTables
 
@@ -53,3 +53,11 @@ def test_pairs_nulls_and_exceptions(spark):
 
 def test_in_an_empty_table_every_column_is_constant(spark):
     assert column_rules(spark.createDataFrame([], "a int, b int")) == [((), "a", 0), ((), "b", 0)]
+
+
+def test_only_rows_that_agree_with_another_are_counted_for_near_keys(spark):
+    rows = [(n, n % 7, n % 3) for n in range(1000)] + [(5, 5, 9), (6, 6, 0), (6, 6, 0), (None, 1, 1), (None, 2, 1)]
+    table = spark.createDataFrame(rows, "id int, a int, b int")
+    left = _in_repeated_groups(_hashed(table), [(0,), (0, 1)]).groupBy("set").count().collect()
+    assert sorted(map(tuple, left)) == [(0, 7), (1, 5)]
+    assert sorted(column_rules(table)) == _rules(["id", "a", "b"], rows)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 LARGEST_SET = 2
 # Distinct counts of sketches with 2**SKETCH_SIZE places err by 0.8%; MARGIN is over six times that.
 SKETCH_SIZE, MARGIN = 14, 0.055
+# A set with more distinct values than this share of the rows leaves few rows that agree in it.
+NEARLY_KEY = 0.8
 
 
 def _hashed(table: DataFrame) -> DataFrame:
@@ -22,16 +25,43 @@ def _digest(columns: tuple[int, ...]) -> Column:
     return F.struct(*[F.xxhash64(F.lit(seed), *[f"c{i}_{seed}" for i in columns]).alias(f"h{seed}") for seed in (0, 1)])
 
 
-def _exceptions(hashed: DataFrame, rules: list[tuple[tuple[int, ...], int]]) -> list[int]:
+def _in_repeated_groups(hashed: DataFrame, sets: list[tuple[int, ...]]) -> DataFrame:
+    """For each set, the rows that agree in it with another row: set, group and one hash per column.
+
+    Meant for sets that nearly tell all rows apart, where few rows are left.
+    """
+    def key(columns: tuple[int, ...]) -> Column:
+        return F.xxhash64(*[f"c{i}_0" for i in columns]).alias("key")
+
+    # A key shared by chance only keeps a row too many.
+    repeated = (hashed.select(F.inline(F.array(*[F.struct(F.lit(n).alias("set"), key(columns)) for n, columns in enumerate(sets)])))
+                .groupBy("set", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("set", "key"))
+    cells = F.array(*[F.struct(F.lit(n).alias("set"), key(columns), _digest(columns).alias("group"))
+                      for n, columns in enumerate(sets)])
+    values = [name for name in hashed.columns if name.endswith("_0")]
+    return hashed.select(*values, F.inline(cells)).join(repeated, ["set", "key"], "left_semi")
+
+
+def _exceptions(hashed: DataFrame, rules: list[tuple[tuple[int, ...], int]], nearly_keys: set[tuple[int, ...]]) -> list[int]:
     """For each rule (set, dependent), the fewest rows to leave out so that the set determines the dependent.
 
     In each group of rows that agree in the set, all rows stay that hold the group's most frequent value.
+    A row that agrees with no other is never left out, so for `nearly_keys` only the others are counted.
     """
-    if not rules:
+    def cell(n: int, group: Column, dependent: int) -> Column:
+        # Values are only told apart within a group, for which one hash is enough.
+        return F.struct(F.lit(n).alias("rule"), group.alias("group"), F.col(f"c{dependent}_0").alias("value"))
+
+    cells = [cell(n, _digest(columns), dependent) for n, (columns, dependent) in enumerate(rules) if columns not in nearly_keys]
+    parts = [hashed.select(F.inline(F.array(*cells)))] if cells else []
+    sets = sorted({columns for columns, _ in rules if columns in nearly_keys})
+    if sets:
+        of_set = [F.when(F.col("set") == sets.index(columns), cell(n, F.col("group"), dependent))
+                  for n, (columns, dependent) in enumerate(rules) if columns in nearly_keys]
+        parts.append(_in_repeated_groups(hashed, sets).select(F.inline(F.array_compact(F.array(*of_set)))))
+    if not parts:
         return []
-    cells = F.array(*[F.struct(F.lit(n).alias("rule"), _digest(columns).alias("group"), _digest((dependent,)).alias("value"))
-                      for n, (columns, dependent) in enumerate(rules)])
-    broken = (hashed.select(F.inline(cells)).groupBy("rule", "group", "value").agg(F.count(F.lit(1)).alias("n"))
+    broken = (reduce(DataFrame.union, parts).groupBy("rule", "group", "value").agg(F.count(F.lit(1)).alias("n"))
               .groupBy("rule", "group").agg((F.sum("n") - F.max("n")).alias("n"))
               .groupBy("rule").agg(F.sum("n").alias("n")))
     found = {row["rule"]: row["n"] for row in broken.collect()}  # one row per rule
@@ -61,10 +91,11 @@ def column_rules(table: DataFrame, percent: float = 1) -> list[tuple[tuple[str,
         more = distinct[tuple(sorted((*columns, dependent)))] * (1 - MARGIN) - distinct[columns] * (1 + MARGIN)
         return more <= tolerated
 
+    nearly_keys = {columns for columns in sets if distinct[columns] > counted[0] * NEARLY_KEY}
     found: dict[tuple[tuple[int, ...], int], int] = {}
     for size in range(LARGEST_SET + 1):
         rules = [(columns, dependent) for columns in combinations(numbers, size) for dependent in numbers
                  if dependent not in columns and possible(columns, dependent)
                  and not any((part, dependent) in found for less in range(size) for part in combinations(columns, less))]
-        found |= {rule: n for rule, n in zip(rules, _exceptions(hashed, rules)) if n <= tolerated}
+        found |= {rule: n for rule, n in zip(rules, _exceptions(hashed, rules, nearly_keys)) if n <= tolerated}
     return [(tuple(sorted(names[i] for i in columns)), names[dependent], n) for (columns, dependent), n in found.items()]
