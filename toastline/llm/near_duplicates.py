@@ -227,6 +227,12 @@ def _part_pairs(members: DataFrame) -> DataFrame:
     return placed.join(units, ["cluster", "side", "part"]).select("key", "unit")
 
 
+def _bands_of_groups(classes: DataFrame, grouped: DataFrame) -> DataFrame:
+    """(key, group, band): each text meets its group once and is spread over its bands afterwards."""
+    return (classes.select("key", "bands").join(grouped.select("key", "group"), "key")
+            .select("key", "group", F.explode("bands").alias("band")))
+
+
 def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Group documents that are linked, directly or through others, by similar shingle sets.
 
@@ -256,7 +262,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 85, key: str = "d
     split = members.groupBy("cluster").agg(_size().alias("size")).where("size > 1").select("cluster")
     grouped = (members.join(split, "cluster").join(groups.withColumnRenamed("node", "key"), "key", "left")
                .select("key", "n", "cluster", F.coalesce("component", "key").alias("group")))
-    in_bands = banded.join(grouped.select("key", "group"), "key")
+    in_bands = _bands_of_groups(classes, grouped)
     undecided = (in_bands.groupBy("band").agg(F.min("group").alias("low"), F.max("group").alias("high"))
                  .where("low < high").select("band"))
     apart = cut_lineage(grouped.join(in_bands.join(undecided, "band").select("key").distinct(), "key"), "apart")
