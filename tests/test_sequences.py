@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from data_folders import data_dir
+from toastline.operators import sequences
 from toastline.operators.sequences import frequent_sequences
 from toastline.plans.customers import purchase_sequences
 
@@ -63,3 +64,30 @@ def test_purchase_sequences_equal_a_direct_search(spark, data):
 
 def test_no_events_give_no_sequences(spark):
     assert frequent_sequences(spark.createDataFrame([], "owner string, item string, at int")).collect() == []
+
+
+def test_busy_owners_change_no_sequences(spark):
+    draw = random.Random(3)
+    events = [(f"c{n}", draw.choice("aabcd"), draw.randrange(6)) for n in range(30) for _ in range(draw.randrange(1, 9))]
+    found = frequent_sequences(spark.createDataFrame(events, "owner string, item string, at int"), 10, busy_times=3).collect()
+    assert {tuple(row["items"]): row["owners"] for row in found} == _expected(events, 10)
+
+
+def test_events_go_to_their_owner_once_a_round(spark, monkeypatch):
+    moves, store = [], sequences.cut_lineage
+
+    def stored(rows, name, *more):
+        if name == "held":
+            moves.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(owner"))
+        return store(rows, name, *more)
+
+    monkeypatch.setattr(sequences, "cut_lineage", stored)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        events = spark.createDataFrame([("c", "a", 1), ("c", "b", 2), ("d", "a", 1)], "owner string, item string, at int")
+        assert len(frequent_sequences(events, 50).collect()) == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert len(moves) == 3 and moves[0] == 1
+    assert max(moves) <= 3  # the events, and twice the same sequences

@@ -5,43 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toastline.operators.joins import salted_left_join
 from toastline.session import cut_lineage
 
+BUSY_TIMES = 100_000  # owners with events at more times than this are spread over many tasks; there are few
 
-def frequent_sequences(events: DataFrame, percent: float = 5) -> DataFrame:
+
+def _next_items(baskets: DataFrame, ends: DataFrame) -> DataFrame:
+    """The earliest of each item of an owner between two times at which sequences end."""
+    passed = F.size(F.filter("ends", lambda end: end < F.col("at")))
+    return (baskets.join(ends, "owner").withColumn("passed", passed).where("passed > 0")
+            .select("owner", "passed", "at", F.explode("items").alias("item"))
+            .groupBy("owner", "item", "passed").agg(F.min("at").alias("at")))
+
+
+def _longer(held: DataFrame, following: DataFrame) -> DataFrame:
+    """Sequences of each owner with one more item, and the earliest time at which each is complete."""
+    return (held.select("owner", "ends", F.inline("sequences")).join(following, "owner")
+            .where(F.col("passed") >= F.array_position("ends", F.col("end")))
+            .groupBy("owner", F.concat("items", F.array("item")).alias("items")).agg(F.min("at").alias("end")))
+
+
+def frequent_sequences(events: DataFrame, percent: float = 5, busy_times: int = BUSY_TIMES) -> DataFrame:
     """Sequences of items, of any length, that at least `percent` of all owners hold: items, owners, share.
 
     `events` has the columns owner, item and at, without NULLs. An owner holds a sequence if its items occur
     in that order, each at a later time than the one before; others may lie between.
 
     Sequences grow by one item per round. For each owner only the earliest time is kept at which a sequence is
-    complete, since whatever follows any later occurrence follows that one too. An owner's events are
-    first reduced to the earliest of each item between two such times. So a busy owner's events are
-    spread over many tasks and never multiplied by the number of sequences.
+    complete, since whatever follows any later occurrence follows that one too. So an owner's events are
+    never multiplied by the number of sequences. Events and sequences are sent to their owner's task once a
+    round; the events of an owner with more than `busy_times` times stay where they are, and the owner's
+    few end times go to them.
     """
     # Owners are only told apart, so 128 bits stand for each, however long its id.
-    events = cut_lineage(events.select(F.unhex(F.md5("owner")).alias("owner"), "item", "at").distinct(), "events")
-    total = events.agg(F.count_distinct("owner")).first()[0]
-    held = events.groupBy("owner", "item").agg(F.min("at").alias("end")).select("owner", F.array("item").alias("items"), "end")
+    baskets = cut_lineage(events.groupBy(F.unhex(F.md5("owner")).alias("owner"), "at").agg(
+        F.collect_set("item").alias("items")), "baskets", "zstd")
+    owners = cut_lineage(baskets.groupBy("owner").agg(F.count(F.lit(1)).alias("times")), "owners")
+    total = owners.count()
+    busy = cut_lineage(owners.where(F.col("times") > busy_times).select("owner"), "busy")
+    crowded = not busy.isEmpty()
+
+    def of_busy(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        return rows.join(F.broadcast(busy), "owner", how) if crowded else rows
+
+    def first_items(rows: DataFrame) -> DataFrame:
+        return (rows.select("owner", "at", F.explode("items").alias("item")).groupBy("owner", "item")
+                .agg(F.min("at").alias("end")).select("owner", F.array("item").alias("items"), "end"))
+
+    held = first_items(of_busy(baskets, "left_anti").repartition("owner"))
+    if crowded:
+        held = held.union(first_items(of_busy(baskets)))
     found = None
     while True:
-        held = cut_lineage(held, "held")
+        held = cut_lineage(held, "held", "zstd")
         frequent = cut_lineage(held.groupBy("items").agg(F.count(F.lit(1)).alias("owners"))
                                .where(F.col("owners") * 100 >= F.lit(total * percent)), "frequent")
         found = frequent if found is None else found.union(frequent)
         if frequent.isEmpty():
             return found.select("items", "owners", (F.col("owners") / total if total else F.lit(0.0)).alias("share"))
-        held = held.join(frequent, "items", "left_semi")
-        # At most one time per frequent sequence of this length.
-        ends = held.groupBy("owner").agg(F.sort_array(F.collect_set("end")).alias("ends"))
-        passed = F.size(F.filter("ends", lambda end: end < F.col("at")))
-        following = (salted_left_join(events, ends, "owner").withColumn("passed", passed).where("passed > 0")
-                     .groupBy("owner", "item", "passed").agg(F.min("at").alias("at")))
-        longer = (held.join(ends, "owner").select("owner", "items", F.array_position("ends", F.col("end")).alias("nth"))
-                  .join(following, "owner").where("passed >= nth")
-                  .select("owner", F.concat("items", F.array("item")).alias("items"), "at"))
-        # Without its first item, a frequent sequence is frequent too.
+        held = (held.join(frequent, "items", "left_semi").groupBy("owner")
+                .agg(F.collect_list(F.struct("items", "end")).alias("sequences"))
+                .withColumn("ends", F.array_sort(F.array_distinct("sequences.end"))))
+        # Without its first item, a frequent sequence is frequent too. So only items that end one can follow.
+        last = frequent.agg(F.collect_set(F.element_at("items", -1))).scalar()
+        useful = baskets.withColumn("items", F.array_intersect("items", last)).where(F.size("items") > 0)
+        ends = held.select("owner", "ends")
+        longer = _longer(held, _next_items(of_busy(useful, "left_anti"), ends))
+        if crowded:
+            longer = longer.union(_longer(held, _next_items(of_busy(useful), F.broadcast(of_busy(ends)))))
         tails = frequent.select(F.col("items").alias("tail"))
-        held = (longer.join(tails, F.slice("items", 2, F.size("items") - 1) == F.col("tail"), "left_semi")
-                .groupBy("owner", "items").agg(F.min("at").alias("end")))
+        held = longer.join(tails, F.slice("items", 2, F.size("items") - 1) == F.col("tail"), "left_semi")
