@@ -1,6 +1,7 @@
 """Marts, metrics and checks on small hand-built tables with known answers."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -73,6 +74,23 @@ def test_numbering_spreads_one_hot_group(spark):
     assert out.where(F.col("g").isNull()).first().n == 1
 
 
+def test_busy_and_small_groups_are_numbered_alike(spark):
+    rows = [(g, dt.date(2024, 1, 1 + i % 9) if i % 5 else None, f"{i * 37 % 100:03d}") for g, n in
+            (("busy", 60), ("small", 7), (None, 30)) for i in range(n)]
+    df = spark.createDataFrame(rows, "g string, d date, id string")
+    out = number_within_groups(df, ["g"], [F.col("d").asc_nulls_first(), F.col("id")],
+                               [F.col("d"), F.substring("id", 1, 2)], "n", busy_rows=20)
+    for group in ("busy", "small", None):
+        own = sorted(((d or dt.date.min, i) for g, d, i in rows if g == group))
+        got = sorted(((r.d or dt.date.min, r.id), r.n) for r in out.where(F.col("g").eqNullSafe(F.lit(group))).collect())
+        assert got == [(row, number) for number, row in enumerate(own, 1)]
+
+
+def test_items_meet_orders_before_their_product(spark):
+    plan = Models(raw(spark)).silver_order_items._jdf.queryExecution().optimizedPlan().toString()
+    assert re.findall(r"Join LeftOuter, .*?\b(_\w+)#", plan) == ["_cid", "_pid", "_jk"]
+
+
 def test_metric_examples(spark):
     series = spark.createDataFrame([(dt.date(2001, 1, 1), D("100")), (dt.date(2001, 2, 1), D("150")),
                                     (dt.date(2001, 4, 1), D("90"))], "metric_time date, revenue decimal(26,2)")

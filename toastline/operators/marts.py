@@ -34,15 +34,16 @@ def priced_items(items: DataFrame, products: DataFrame, supplies: DataFrame) ->
             .join(cost, F.col("product_id") == cost._cid, "left").drop("_cid"))
 
 
-def silver_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:
+def silver_order_items(items: DataFrame, orders: DataFrame, products: DataFrame, supplies: DataFrame) -> DataFrame:
     """One row per item and matching order row, with order day, product attributes and supply cost.
 
-    `items` are priced items. They shuffle once on order_id, with NULL order ids spread instead of
-    piled into one task.
+    Bronze items shuffle once on order_id, with NULL order ids spread instead of piled into one task, and
+    get their product's attributes afterwards, so these are not shuffled.
     """
     joined = left_join_spread_nulls(items, orders.select("order_id", "ordered_at"), "order_id", "order_item_id")
-    return joined.select("order_item_id", "order_id", "product_id", "ordered_at", "product_name",
-                         "product_price", "is_food_item", "is_drink_item", "supply_cost")
+    return priced_items(joined, products, supplies).select(
+        "order_item_id", "order_id", "product_id", "ordered_at", "product_name", "product_price", "is_food_item",
+        "is_drink_item", "supply_cost")
 
 
 def order_item_summary(order_items: DataFrame) -> DataFrame:
@@ -116,7 +117,8 @@ def silver_orders(orders: DataFrame, items: DataFrame) -> DataFrame:
 def customer_order_summary(orders: DataFrame) -> DataFrame:
     """Per customer id (NULL as one group) over the order mart: counts, span and lifetime sums."""
     return orders.groupBy("customer_id").agg(
-        F.count_distinct("order_id").alias("count_lifetime_orders"),
+        # Order ids are only told apart, and 128 bits are shorter than most.
+        F.count_distinct(F.unhex(F.md5("order_id"))).alias("count_lifetime_orders"),
         F.min("ordered_at").alias("first_ordered_at"),
         F.max("ordered_at").alias("last_ordered_at"),
         F.sum("subtotal").alias("lifetime_spend_pretax"),

@@ -2,7 +2,7 @@
 
 `row_number().over(Window.partitionBy(group))` sends every row of a group to
 one task. One shared key (a guest account, NULL) can hold a large share of all
-rows, so the numbering is done in two passes over ranges of the sort order:
+rows, so the rows of such a busy group are numbered in two passes over ranges of the sort order:
 
 1. Cut each group's sort order into contiguous buckets (`bucket` expressions
    that never decrease along the order, e.g. the day and a short prefix of the
@@ -11,8 +11,8 @@ rows, so the numbering is done in two passes over ranges of the sort order:
    Its size is bounded by the number of distinct buckets, not by rows.
 3. Number rows inside each bucket and add the offset.
 
-Both the join back and the inner window use the same hash partitioning, so the
-rows shuffle once for the join and once for the bucket counts.
+All other groups are one bucket each, which needs no counts. Both the join back and the inner window
+use the same hash partitioning, so all rows shuffle once, and only busy groups have bucket counts.
 """
 
 from __future__ import annotations
@@ -24,14 +24,19 @@ from pyspark.sql import functions as F
 
 
 def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                         buckets: Sequence[Column], name: str) -> DataFrame:
+                         buckets: Sequence[Column], name: str, busy_rows: int = 100_000) -> DataFrame:
     """Add `name`: 1, 2, ... per group (NULL keys form one group) in `order`.
 
     `buckets` must be monotone in `order` (ascending, NULLs first): if row a
-    sorts before row b within a group then a's bucket tuple is <= b's.
+    sorts before row b within a group then a's bucket tuple is <= b's. They divide groups of over
+    `busy_rows` rows, of which there are few.
     Rows that tie on `order` get consecutive numbers in either order.
     """
     cols = list(df.columns)
+    # A hash is enough to find busy groups: one that another group shares is divided without need.
+    busy = F.broadcast(df.groupBy(F.xxhash64(*group).alias("_busy")).agg(F.count(F.lit(1)).alias("_n"))
+                       .where(F.col("_n") > busy_rows).select("_busy"))
+    df = df.join(busy, F.xxhash64(*group) == F.col("_busy"), "left")
     key_cols: list[str] = []
     extra = []
     # Keys are (is-NULL flag, value as non-NULL text) so plain equality groups NULLs together and
@@ -43,6 +48,7 @@ def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Co
     value_cols: list[str] = []
     bucket_order = []
     for i, b in enumerate(buckets):
+        b = F.when(F.col("_busy").isNotNull(), b)
         extra += [b.isNull().alias(f"_b{i}_n"), F.coalesce(b.cast("string"), F.lit("")).alias(f"_b{i}_k"),
                   b.alias(f"_b{i}_v")]
         bucket_cols += [f"_b{i}_n", f"_b{i}_k"]
@@ -53,11 +59,11 @@ def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Co
 
     # The bucket values join the grouping keys (they do not split groups: the text keys derive from
     # them) so the offsets window can order by them; fixed-width keys keep the aggregate hash-based.
-    counts = keyed.groupBy(*key_cols, *bucket_cols, *value_cols).agg(F.count(F.lit(1)).alias("_cnt"))
+    counts = keyed.where("_busy is not null").groupBy(*key_cols, *bucket_cols, *value_cols).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*key_cols).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*key_cols, *bucket_cols,
                             F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    joined = keyed.join(offsets, on=key_cols + bucket_cols, how="inner")
+    joined = keyed.join(offsets, on=key_cols + bucket_cols, how="left")
     inner = Window.partitionBy(*key_cols, *bucket_cols).orderBy(*order)
     return joined.select(*[F.col(c) for c in cols],
-                         (F.row_number().over(inner) + F.col("_offset")).cast("int").alias(name))
+                         (F.row_number().over(inner) + F.coalesce("_offset", F.lit(0))).cast("int").alias(name))

@@ -31,6 +31,11 @@ ASSERTIONS = (
 )
 
 
+def _digest(text: Column | str) -> Column:
+    """128 bits that stand for a text which is only compared, and are shorter than most ids."""
+    return F.unhex(F.md5(text))
+
+
 def _model_pass(df: DataFrame, model: str, checks: list[tuple[str, str]]) -> DataFrame:
     """Evaluate a model's not_null, unique and accepted_values checks in one grouped pass.
 
@@ -42,7 +47,9 @@ def _model_pass(df: DataFrame, model: str, checks: list[tuple[str, str]]) -> Dat
 
     def cell(number: int, column: str) -> Column:
         text = F.col(column).cast("string")
-        return F.struct(F.lit(number).alias("column"), F.unhex(F.md5(text)).alias("value"),
+        # Only repeats need the values told apart.
+        value = _digest(text) if (column, "unique") in checks else F.when(text.isNotNull(), F.lit(b""))
+        return F.struct(F.lit(number).alias("column"), value.alias("value"),
                         F.coalesce(~text.isin(list(CUSTOMER_TYPES)), F.lit(False)).alias("unexpected"))
 
     cells = df.select(F.inline(F.array(*[cell(number, column) for number, column in enumerate(cols)])))
@@ -70,8 +77,8 @@ def assertion_failures(models: Models) -> DataFrame:
         for c in checks:
             if c.startswith("relationships:"):
                 parent_model, field = c.split(":", 1)[1].split(".")
-                bad = q.unmatched_keys(getattr(models, model).select(column), column,
-                                       getattr(models, parent_model), field)
+                bad = q.unmatched_keys(getattr(models, model).select(_digest(column).alias(column)), column,
+                                       getattr(models, parent_model).select(_digest(field).alias(field)), field)
                 parts.append(bad.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("failures")).select(
                     F.lit(model).alias("model"), F.lit(column).alias("column_name"),
                     F.lit("relationships").alias("check"), "failures"))
