@@ -11,6 +11,7 @@ from toastline.operators.bronze import bronze_locations
 from toastline.operators.graph import connected_components
 from toastline.operators.numbering import number_within_groups
 from toastline.operators.ranking import value_ranks
+from toastline.plans.analysis import name_versions
 from toastline.plans.models import Models
 from toastline.sources.raw import RawTables
 from toastline.sources.schemas import RAW_SCHEMAS
@@ -86,11 +87,23 @@ def test_busy_and_small_groups_are_numbered_alike(spark):
         assert got == [(row, number) for number, row in enumerate(own, 1)]
 
 
+def _shuffles(df):
+    return re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", df._jdf.queryExecution().executedPlan().toString())
+
+
 def test_items_meet_orders_before_their_product(spark):
     plan = Models(raw(spark)).silver_order_items._jdf.queryExecution().optimizedPlan().toString()
     assert re.findall(r"Join LeftOuter, .*?\b(_\w+)#", plan) == ["_cid", "_pid", "_jk"]
 
 
+def test_name_records_are_shuffled_once(spark):
+    records = spark.createDataFrame([("c", "Ann", dt.datetime(2024, 1, 1)), ("c", "Anna", dt.datetime(2024, 1, 2))],
+                                    "id string, name string, delivered_at timestamp_ntz")
+    versions = name_versions(records)
+    assert [(r["version"], r["name"]) for r in versions.orderBy("version").collect()] == [(1, "Ann"), (2, "Anna")]
+    assert len(_shuffles(versions)) == 1
+
+
 def test_metric_examples(spark):
     series = spark.createDataFrame([(dt.date(2001, 1, 1), D("100")), (dt.date(2001, 2, 1), D("150")),
                                     (dt.date(2001, 4, 1), D("90"))], "metric_time date, revenue decimal(26,2)")
