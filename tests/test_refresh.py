@@ -1,6 +1,9 @@
 """Marts kept up to date by deliveries equal a full build after each of them."""
 
+import contextlib
 import datetime as dt
+import io
+import re
 import uuid
 
 import pytest
@@ -8,6 +11,8 @@ from pyspark.sql import functions as F
 
 from compare import rows_of
 from data_folders import data_dir
+from toastline.functions.keys import packed_id, unpacked_id
+from toastline.operators.numbering import number_within_groups
 from toastline.plans import refresh
 from toastline.plans.models import Models
 from toastline.session import checkpoint_root
@@ -83,3 +88,49 @@ def test_untouched_months_and_customers_stay_as_they_are(spark):
     assert numbers == {"o1": (1, 1), "o3": (2, None), "o9": (1, 1), "o2": (2, None)}
     assert {(r["order_item_id"], str(r["ordered_at"])) for r in marts["silver_order_items"].collect()} == {
         ("i1", "2020-01-05"), ("i2", "2020-02-07")}
+
+
+def test_stored_orders_are_shuffled_once_per_delivery(spark, monkeypatch):
+    whole = RawTables.load(spark, data_dir("sf0.001"))
+    root = f"{checkpoint_root(spark)}/refresh-{uuid.uuid4().hex}"
+    plans = []
+    write = parts.PartedTables.write
+
+    def watched(self, table, rows, replaced=()):
+        if table == "silver_orders":
+            with contextlib.redirect_stdout(io.StringIO()) as text:
+                rows.explain("formatted")
+            plans.append(text.getvalue())
+        return write(self, table, rows, replaced)
+
+    monkeypatch.setattr(parts.PartedTables, "write", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", 20_000)  # smaller than the orders
+    try:
+        for number in range(2):
+            refresh.refresh_marts(spark, root, _raw(whole, whole.orders.where(F.pmod(F.hash("id"), F.lit(2)) == number),
+                                                    whole.items.where(F.pmod(F.hash("id"), F.lit(2)) == number)), str(number))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Only order rows with totals know both columns; new orders alone have no totals yet.
+    shuffles = re.findall(r"\(\d+\) Exchange\nInput \[\d+\]: \[(.*)\]", plans[-1])
+    assert len([columns for columns in shuffles if "location_id" in columns and "order_cost" in columns]) == 1
+
+
+def test_packed_ids_keep_every_text(spark):
+    uuid_text = "403e211b-7caa-4e84-8089-ea1d9db2484b"
+    texts = [None, "", "a", "x" * 15, "x" * 16, "x" * 17, "é" * 8, uuid_text, uuid_text.upper(), uuid_text + "\n",
+             uuid_text.replace("-", ""), "@>!\x1b|\u00aaN", "\0", "x" * 15 + "\0"]
+    rows = spark.createDataFrame([(text,) for text in texts], "id string").withColumn("packed", packed_id("id"))
+    found = rows.select("id", "packed", unpacked_id("packed").alias("back")).collect()
+    assert [row["back"] for row in found] == texts
+    assert len({row["packed"] and bytes(row["packed"]) for row in found if row["id"] is not None}) == len(texts) - 1
+    assert len(next(row["packed"] for row in found if row["id"] == uuid_text)) == 16
+
+
+def test_numbering_goes_on_from_offsets(spark):
+    rows = spark.createDataFrame([(who, n) for who, size in (("busy", 9), ("calm", 2), (None, 3), ("new", 1))
+                                  for n in range(size)], "who string, n int")
+    offsets = spark.createDataFrame([("busy", 10), ("calm", 20), (None, 30)], "who string, _offset long")
+    numbered = number_within_groups(rows, ["who"], [F.col("n").asc()], [F.floor(F.col("n") / 4)], "place", busy_rows=5, offsets=offsets)
+    begin = {"busy": 11, "calm": 21, None: 31, "new": 1}
+    assert all(row["place"] == begin[row["who"]] + row["n"] for row in numbered.collect())

@@ -63,9 +63,11 @@ ORDER_NUMBER_SORT = ("ordered_at", "order_id", "order_total_cents", "location_id
                      "tax_paid_cents")
 
 
-def customer_order_number(orders: DataFrame) -> DataFrame:
+def customer_order_number(orders: DataFrame, offsets: DataFrame | None = None) -> DataFrame:
     """Number each customer's orders from 1 by order day (NULL first), order id, then total.
 
+    `offsets` names customers (`customer_id`) who have `_offset` orders before these.
+
     A customer's orders are numbered over buckets of the order day and the first two characters of the
     order id, which never decrease along that order. So even an account with most of the orders (a
     shared guest account, NULL) spreads across many tasks; the largest task holds one such bucket.
@@ -74,7 +76,7 @@ def customer_order_number(orders: DataFrame) -> DataFrame:
         orders, ["customer_id"],
         order=[F.col(c).asc_nulls_first() for c in ORDER_NUMBER_SORT],
         buckets=[F.col("ordered_at"), F.substring("order_id", 1, 2)],
-        name="customer_order_number")
+        name="customer_order_number", offsets=offsets)
 
 
 def orders_beside_item_totals(orders: DataFrame, items: DataFrame, how: str = "left") -> DataFrame:

@@ -24,13 +24,16 @@ from pyspark.sql import functions as F
 
 
 def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Column],
-                         buckets: Sequence[Column], name: str, busy_rows: int = 100_000) -> DataFrame:
+                         buckets: Sequence[Column], name: str, busy_rows: int = 100_000,
+                         offsets: DataFrame | None = None) -> DataFrame:
     """Add `name`: 1, 2, ... per group (NULL keys form one group) in `order`.
 
     `buckets` must be monotone in `order` (ascending, NULLs first): if row a
     sorts before row b within a group then a's bucket tuple is <= b's. They divide groups of over
     `busy_rows` rows, of which there are few.
     Rows that tie on `order` get consecutive numbers in either order.
+    `offsets` has the columns of `group` and `_offset`, at most one row per group: the number that the
+    group's first row follows, 0 where none is given.
     """
     cols = list(df.columns)
     # A hash is enough to find busy groups: one that another group shares is divided without need.
@@ -61,9 +64,19 @@ def number_within_groups(df: DataFrame, group: Sequence[str], order: Sequence[Co
     # them) so the offsets window can order by them; fixed-width keys keep the aggregate hash-based.
     counts = keyed.where("_busy is not null").groupBy(*key_cols, *bucket_cols, *value_cols).agg(F.count(F.lit(1)).alias("_cnt"))
     before = Window.partitionBy(*key_cols).orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*key_cols, *bucket_cols,
-                            F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
-    joined = keyed.join(offsets, on=key_cols + bucket_cols, how="left")
+    starts = counts.select(*key_cols, *bucket_cols,
+                           F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_offset"))
+    if offsets is not None:
+        own = offsets.join(busy, F.xxhash64(*group) == F.col("_busy"), "left").select("_busy", "_offset", *[
+            c for i, g in enumerate(group) for c in (
+                F.col(g).isNull().alias(f"_g{i}_n"), F.coalesce(F.col(g).cast("string"), F.lit("")).alias(f"_g{i}_k"))])
+        # Groups that aren't busy are one bucket without a value.
+        single = own.where("_busy is null").select(*key_cols, *[
+            c for i in range(len(buckets)) for c in (F.lit(True).alias(f"_b{i}_n"), F.lit("").alias(f"_b{i}_k"))], "_offset")
+        begun = own.where("_busy is not null").select(*key_cols, F.col("_offset").alias("_begun"))
+        starts = starts.join(F.broadcast(begun), key_cols, "left").select(
+            *key_cols, *bucket_cols, (F.col("_offset") + F.coalesce("_begun", F.lit(0))).alias("_offset")).unionByName(single)
+    joined = keyed.join(starts, on=key_cols + bucket_cols, how="left")
     inner = Window.partitionBy(*key_cols, *bucket_cols).orderBy(*order)
     return joined.select(*[F.col(c) for c in cols],
                          (F.row_number().over(inner) + F.coalesce("_offset", F.lit(0))).cast("int").alias(name))

@@ -3,30 +3,36 @@
 Every delivery changes the stored marts to what a full build over all deliveries would give, and
 rewrites only what it affects:
 
-- Items: new pairs of an item and an order row are added. Items without an order wait in a part of
-  their own until one arrives.
+- Items lie in a part per year of their order. New pairs of an item and an order row are added. Items
+  without an order wait in a part of their own until one arrives.
 - Orders lie in a part per month. A month is rewritten if one of its orders gets new totals or a new
-  place among its customer's orders.
+  place among its customer's orders. New items are added to the totals that an order has.
 - Customers lie in parts by their id. Their totals are kept, so a delivery only adds to them.
+
+Rows are joined by packed ids, and each stored order is moved once per delivery. Orders that are
+delivered again are few; they are found first, and what they need is looked up for them alone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
 
 from toastline.functions.flags import positive_flag
+from toastline.functions.keys import packed_id, unpacked_id
 from toastline.operators import marts
-from toastline.operators.joins import left_join_spread_nulls
 from toastline.plans.models import Models
 from toastline.session import cut_lineage
 from toastline.sources.parts import PartedTables
 from toastline.sources.raw import RawTables
 
 ITEMS, ORDERS, CUSTOMERS, TOTALS = "silver_order_items", "silver_orders", "gold_customers", "customer_totals"
-UNDATED, WAITING = "0000-00", "waiting"  # orders without a day come first; items without an order
+UNDATED = "0000-00"  # orders without a day come first
+WAITING, NO_ORDER = "waiting", "no-order"  # items whose order may still come; items that name none
 CUSTOMER_PARTS = 64
+ROWS_PER_TASK = 1_000_000
+ITEM_TOTALS = ("order_cost", "order_items_subtotal", "count_food_items", "count_drink_items", "count_order_items")
 _MONEY = DecimalType(26, 2)
 TOTALS_SCHEMA = StructType([
     StructField("customer_id", StringType()), StructField("order_rows", LongType()),
@@ -39,6 +45,10 @@ def _month(day: str) -> Column:
     return F.coalesce(F.date_format(day, "yyyy-MM"), F.lit(UNDATED))
 
 
+def _year(day: str) -> Column:
+    return F.substring(_month(day), 1, 4)
+
+
 def _customer_part(customer: str) -> Column:
     return F.format_string("%02d", F.pmod(F.xxhash64(customer), F.lit(CUSTOMER_PARTS)))
 
@@ -48,16 +58,6 @@ def _values(rows: DataFrame, column: str) -> set[str]:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
-def _with_row(rows: DataFrame, delivery: int) -> DataFrame:
-    """Store delivered rows with a number of their own, since equal rows may occur."""
-    return cut_lineage(rows.withColumn("_row", F.concat_ws("-", F.lit(delivery), F.monotonically_increasing_id())),
-                       "delivered")
-
-
-def _stored_schema(mart: DataFrame) -> StructType:
-    return StructType([*mart.schema.fields, StructField("_row", StringType())])
-
-
 def apply_delivery(tables: PartedTables, raw: RawTables, delivery: str, customers_changed: bool = False) -> None:
     """Bring the stored marts up to date with one delivery, unless it was applied before.
 
@@ -68,110 +68,156 @@ def apply_delivery(tables: PartedTables, raw: RawTables, delivery: str, customer
     if delivery in tables.applied:
         return
     models = Models(raw)
-    number = len(tables.applied)
-    orders = _with_row(models.bronze_orders, number)
-    items = _with_row(models.priced_items, number)
-    stored = tables.read(ORDERS, _stored_schema(models.silver_orders))
-    # Orders that the delivery mentions, by their own rows or by items.
-    touched = orders.select("order_id").union(items.select("order_id")).where("order_id is not null").distinct()
-    known = cut_lineage(stored.join(touched, "order_id", "left_semi").select("order_id", "customer_id", "ordered_at"), "known")
-    months = _values(known.unionByName(orders.select(known.columns)).select(_month("ordered_at").alias("part")), "part")
-
-    _update_items(tables, models, items, orders, known, months)
-    _update_orders(tables, models, orders, touched, months)
-    _update_customers(tables, models, orders, known, customers_changed)
+    stored = tables.read(ORDERS, models.silver_orders.schema)
+    repeated = _repeated_orders(stored, models.bronze_orders)
+    numbered = _number_orders(tables, stored, models.bronze_orders)
+    added = _update_items(tables, models, stored, repeated)
+    _update_orders(tables, models, numbered, repeated, added)
+    _update_customers(tables, models, repeated, customers_changed)
     tables.commit(delivery)
 
 
-def _update_items(tables: PartedTables, models: Models, items: DataFrame, orders: DataFrame, known: DataFrame,
-                  months: set[str]) -> None:
-    schema = _stored_schema(models.silver_order_items)
-    days = orders.select("order_id", "ordered_at", F.lit(True).alias("_matched"))
-    all_days = days.unionByName(known.select("order_id", "ordered_at", F.lit(True).alias("_matched")))
-    arrived = left_join_spread_nulls(items, all_days, "order_id", "order_item_id")
-    # Items that came before: each meets the new rows of its order.
-    waiting = tables.read(ITEMS, schema, [WAITING])
-    before = (tables.read(ITEMS, schema, months).unionByName(waiting).drop("ordered_at")
-              .join(days, "order_id", "left_semi").dropDuplicates(["_row"]))
-    met = before.join(days, "order_id")
-    left = waiting.join(days, "order_id", "left_anti").withColumn("_matched", F.lit(False))
-    rows = arrived.unionByName(met).unionByName(left)
-    crowded = tables.crowded(ITEMS) - {WAITING}
-    if crowded:
-        rows = rows.unionByName(tables.read(ITEMS, schema, crowded).withColumn("_matched", F.lit(True)))
-    part = F.when(F.col("_matched"), _month("ordered_at")).otherwise(WAITING)
-    tables.write(ITEMS, rows.select(*schema.names, part.alias("part")), replaced={WAITING} | crowded)
-
-
-def _new_numbers(tables: PartedTables, orders: DataFrame, schema: StructType) -> DataFrame:
-    """Places of the new orders among their customers' orders, and of the stored orders from then on.
-
-    Rows of the customers who ordered are numbered from the month of each one's earliest new order; what
-    lies before is only counted.
-    """
-    first = orders.groupBy(F.col("customer_id").alias("_who")).agg(F.min(_month("ordered_at")).alias("_first"))
-    earliest = first.agg(F.min("_first")).first()[0] or "9999"
-    stored = tables.read(ORDERS, schema, {month for month in tables.parts(ORDERS) if month >= earliest})
-    later = stored.join(first, F.col("customer_id").eqNullSafe(F.col("_who"))).where(_month("ordered_at") >= F.col("_first"))
-    sorting = ["_row", "customer_id", *marts.ORDER_NUMBER_SORT]
-    rows = later.select(*sorting, F.col("customer_order_number").alias("_before")).unionByName(
-        orders.select(*sorting, F.lit(None).cast("int").alias("_before")))
-    totals = tables.read(TOTALS, TOTALS_SCHEMA, _values(first.select(_customer_part("_who").alias("part")), "part"))
-    offsets = (rows.groupBy(F.col("customer_id").alias("_who")).agg(F.min("_before").alias("_least"))
-               .join(totals.select(F.col("customer_id").alias("_known"), "order_rows"),
-                     F.col("_who").eqNullSafe(F.col("_known")), "left")
-               .select("_who", F.coalesce(F.col("_least") - 1, "order_rows", F.lit(0)).alias("_offset")))
-    numbered = marts.customer_order_number(rows).join(offsets, F.col("customer_id").eqNullSafe(F.col("_who")))
-    return cut_lineage(numbered.select("_row", "_before", _month("ordered_at").alias("part"), (
-        F.col("customer_order_number") + F.col("_offset")).cast("int").alias("_number")), "order-numbers")
-
-
-def _update_orders(tables: PartedTables, models: Models, orders: DataFrame, touched: DataFrame, months: set[str]) -> None:
-    schema = _stored_schema(models.silver_orders)
-    items = tables.read(ITEMS, _stored_schema(models.silver_order_items), months)
-    totals = marts.order_item_summary(items.join(touched, "order_id", "left_semi"))
-    names = [name for name in totals.columns if name != "order_id"]
-    fresh = touched.join(totals, "order_id", "left").select(
-        F.col("order_id").alias("_id"), F.struct(*names).alias("_totals"))
-    numbers = _new_numbers(tables, orders, schema)
-    moved = _values(numbers.where("_before is null or _before != _number"), "part")
-    rows = tables.read(ORDERS, schema, months | moved).unionByName(orders, allowMissingColumns=True)
-    joined = (rows.join(numbers.select("_row", "_number"), "_row", "left")
-              .join(fresh, F.col("order_id") == F.col("_id"), "left"))
-    renewed = joined.withColumns(
-        {name: F.when(F.col("_id").isNotNull(), F.col("_totals")[name]).otherwise(F.col(name)) for name in names}
-        | {"customer_order_number": F.coalesce("_number", "customer_order_number")})
+def _repeated_orders(stored: DataFrame, orders: DataFrame) -> DataFrame:
+    """All rows, stored and new, of orders that have several and come again or lie in several months."""
+    key = packed_id("order_id").alias("_key")
+    month = F.coalesce(F.year("ordered_at") * 12 + F.month("ordered_at"), F.lit(0)).alias("_month")
+    rows = stored.select(key, month, F.lit(0).alias("_new")).union(orders.select(key, month, F.lit(1)))
+    several = cut_lineage(
+        rows.where("_key is not null").groupBy("_key").agg(
+            F.max("_new").alias("_new"), F.count("*").alias("_n"), F.min("_month").alias("_least"), F.max("_month").alias("_most"))
+        .where("(_new = 1 and _n > 1) or _least != _most").select("_key"), "repeated-orders")
+    both = stored.select("order_id", "customer_id", "ordered_at", *ITEM_TOTALS, F.lit(False).alias("_new")).unionByName(
+        orders.select("order_id", "customer_id", "ordered_at", F.lit(True).alias("_new")), allowMissingColumns=True)
+    return cut_lineage(both.withColumn("_key", packed_id("order_id")).join(several, "_key", "left_semi"), "repeated-rows")
+
+
+def _number_orders(tables: PartedTables, stored: DataFrame, orders: DataFrame) -> DataFrame:
+    """The new orders with their place among their customers' orders, and the stored orders that come
+    after a new one, with the place that they had in `_before`."""
+    start = F.lit("0001-01-01").cast("date")  # sorts like a missing day
+    first = orders.groupBy("customer_id").agg(F.min(F.coalesce("ordered_at", start)).alias("_first"))
+    known = tables.read(TOTALS, TOTALS_SCHEMA).select(
+        F.col("customer_id").alias("_known"), "order_rows", F.coalesce("last_ordered_at", start).alias("_last"))
+    begun = cut_lineage(first.join(known, F.col("customer_id").eqNullSafe(F.col("_known"))).drop("_known"), "begun")
+    late = cut_lineage(begun.where("_first <= _last").select(F.col("customer_id").alias("_who"), "_first"), "late")
+    same = F.col("customer_id").eqNullSafe(F.col("_who"))
+    moved = cut_lineage(stored.join(late, same & (F.coalesce("ordered_at", start) >= F.col("_first"))).select(
+        *orders.columns, F.col("customer_order_number").alias("_before")), "later-orders")
+    after = moved.groupBy(F.col("customer_id").alias("_who")).agg(F.count("*").alias("_after"))
+    offsets = begun.join(after, same, "left").select(
+        "customer_id", (F.col("order_rows") - F.coalesce("_after", F.lit(0))).alias("_offset"))
+    rows = orders.withColumn("_before", F.lit(None).cast("int")).unionByName(moved)
+    return cut_lineage(marts.customer_order_number(rows, offsets), "numbered-orders", "zstd")
+
+
+def _with_days(items: DataFrame, days: DataFrame) -> DataFrame:
+    """Items with the day of each row of their order; `_matched` is NULL where there is none."""
+    keyed = items.withColumns({"_key": packed_id("order_id"), "_item": packed_id("order_item_id")}).drop("order_id", "order_item_id")
+    return keyed.join(days, "_key", "left").withColumns(
+        {"order_id": unpacked_id("_key"), "order_item_id": unpacked_id("_item")}).drop("_key", "_item")
+
+
+def _update_items(tables: PartedTables, models: Models, stored: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Store the new pairs of an item and an order row, and return them."""
+    schema = StructType(models.silver_order_items.schema.fields)
+    day = [packed_id("order_id").alias("_key"), "ordered_at", F.lit(True).alias("_matched")]
+    days = models.bronze_orders.select(*day)
+    items = models.bronze_order_items
+    arrived = marts.priced_items(_with_days(items.where("order_id is not null"), stored.select(*day).union(days)),
+                                 models.bronze_products, models.bronze_supplies)
+    without = marts.priced_items(items.where("order_id is null"), models.bronze_products, models.bronze_supplies)
+    waited = _with_days(tables.read(ITEMS, schema, [WAITING]).drop("ordered_at"), days)
+    # An order that came before and comes again: each of its items meets the new rows too. The items are
+    # stored once for each row that the order had.
+    came = repeated.where("_new").select("order_id", "ordered_at")
+    again = repeated.where("not _new").join(came, "order_id", "left_semi")
+    had = again.groupBy("order_id").agg(F.count("*").alias("_had"))
+    names = [name for name in schema.names if name != "ordered_at"]
+    years = _values(again.select(_year("ordered_at").alias("part")), "part")
+    before = (tables.read(ITEMS, schema, years).join(had, "order_id").groupBy(*names, "_had").agg(F.count("*").alias("_n"))
+              .withColumn("_copy", F.explode(F.sequence(F.lit(1), (F.col("_n") / F.col("_had")).cast("int"))))
+              .select(*names).join(came, "order_id").withColumn("_matched", F.lit(True)))
+    rows = arrived.unionByName(waited, allowMissingColumns=True).unionByName(before, allowMissingColumns=True)
+    part = F.when(F.col("_matched"), _year("ordered_at")).otherwise(WAITING)
+    none = without.withColumns({"ordered_at": F.lit(None).cast("date"), "part": F.lit(NO_ORDER)})
+    written = tables.write(ITEMS, rows.select(*schema.names, part.alias("part")).unionByName(none.select(*schema.names, "part")),
+                           replaced={WAITING})
+    paths = [path for name, path in written.items() if name not in (WAITING, NO_ORDER)]
+    for name in tables.crowded(ITEMS):
+        tables.write(ITEMS, tables.read(ITEMS, schema, [name]).withColumn("part", F.lit(name)), replaced=[name])
+    return tables.spark.read.schema(schema).parquet(*paths) if paths else tables.spark.createDataFrame([], schema)
+
+
+def _update_orders(tables: PartedTables, models: Models, numbered: DataFrame, repeated: DataFrame, added: DataFrame) -> None:
+    schema = models.silver_orders.schema
+    orders = numbered.where("_before is null").drop("_before")
+    moved = cut_lineage(numbered.where("_before != customer_order_number").select(
+        F.col("customer_id").alias("_who"), "_before", F.col("customer_order_number").alias("_number"),
+        _month("ordered_at").alias("part")), "moved-orders")
+    months = repeated.select("_key", _month("ordered_at").alias("_month")).distinct()
+    # New rows of an order start from the totals that its stored rows have.
+    had = repeated.where("not _new").select("order_id", *ITEM_TOTALS).dropDuplicates(["order_id"])
+    orders = orders.join(had, "order_id", "left")
+    # What each new item adds to its order, in every month that has a row of it.
+    gains = added.select(
+        packed_id("order_id").alias("_key"), _month("ordered_at").alias("part"), F.col("supply_cost").alias("_order_cost"),
+        F.col("product_price").alias("_order_items_subtotal"),
+        *[F.when(condition, 1).otherwise(0).alias(f"_{name}") for name, condition in (
+            ("count_food_items", F.col("is_food_item") == 1), ("count_drink_items", F.col("is_drink_item") == 1),
+            ("count_order_items", F.col("order_item_id").isNotNull()))])
+    gains = gains.join(months, "_key", "left").withColumn("part", F.coalesce("_month", "part")).drop("_month")
+
+    days = tables.read(ORDERS, schema).select("ordered_at").union(orders.select("ordered_at"))
+    largest = days.groupBy(_month("ordered_at")).count().agg(F.max("count")).first()[0] or 0
+    changed = _values(gains.select("part").union(orders.select(_month("ordered_at"))).union(moved.select("part")), "part")
+    same = F.col("customer_id").eqNullSafe(F.col("_who")) & (F.col("customer_order_number") == F.col("_before"))
+    stored = (tables.read(ORDERS, schema, changed).join(moved.drop("part"), same, "left")
+              .withColumn("customer_order_number", F.coalesce("_number", "customer_order_number")).drop("_who", "_before", "_number"))
+    rows = stored.unionByName(orders, allowMissingColumns=True).drop("is_food_order", "is_drink_order").withColumns(
+        {"_key": packed_id("order_id"), "_customer": packed_id("customer_id"), "part": _month("ordered_at"), "_order": F.lit(True)})
+    # Orders and gains of a month meet in as many tasks as its size asks for, which also write it.
+    share = F.pmod(F.xxhash64("_key"), F.lit(1 + largest // ROWS_PER_TASK))
+    together = (rows.drop("order_id", "customer_id").unionByName(gains, allowMissingColumns=True)
+                .withColumn("_share", share).repartition("part", "_share"))
+    own = Window.partitionBy("part", "_share", "_key")
+    renewed = together.withColumns({f"_{name}": F.sum(f"_{name}").over(own) for name in ITEM_TOTALS}).where("_order").withColumns(
+        {name: F.coalesce(F.col(name) + F.col(f"_{name}"), name, f"_{name}").cast(schema[name].dataType) for name in ITEM_TOTALS}
+        | {"order_id": unpacked_id("_key"), "customer_id": unpacked_id("_customer")})
     renewed = renewed.withColumns({"is_food_order": positive_flag("count_food_items"),
                                    "is_drink_order": positive_flag("count_drink_items")})
-    tables.write(ORDERS, renewed.select(*schema.names, _month("ordered_at").alias("part")), replaced=months | moved)
+    tables.write(ORDERS, renewed.select(*schema.names, "part"), replaced=changed)
 
 
-def _update_customers(tables: PartedTables, models: Models, orders: DataFrame, known: DataFrame, everyone: bool) -> None:
+def _update_customers(tables: PartedTables, models: Models, repeated: DataFrame, everyone: bool) -> None:
+    orders = models.bronze_orders
     everyone = everyone or not tables.parts(CUSTOMERS)
     changed = _values(orders.select(_customer_part("customer_id").alias("part")), "part")
-    added = orders.select(
-        "customer_id", F.lit(1).alias("order_rows"), F.lit(0).alias("count_lifetime_orders"),
+    # An order counts once for a customer, however often it is delivered. Those that come several times
+    # are counted apart.
+    several = repeated.select(F.col("order_id").alias("_id")).distinct()
+    added = orders.join(several, F.col("order_id") == F.col("_id"), "left").select(
+        "customer_id", F.lit(1).alias("order_rows"),
+        F.when(F.col("order_id").isNotNull() & F.col("_id").isNull(), 1).otherwise(0).alias("count_lifetime_orders"),
         F.col("ordered_at").alias("first_ordered_at"), F.col("ordered_at").alias("last_ordered_at"),
         F.col("subtotal").alias("lifetime_spend_pretax"), F.col("tax_paid").alias("lifetime_tax_paid"),
         F.col("order_total").alias("lifetime_spend"))
-    # An order counts once for a customer, however often it is delivered.
-    before = known.select(F.col("customer_id").alias("_who"), F.col("order_id").alias("_id"))
-    first_seen = (orders.where("order_id is not null").select("customer_id", "order_id").distinct()
-                  .join(before, F.col("customer_id").eqNullSafe(F.col("_who")) & (F.col("order_id") == F.col("_id")),
-                        "left_anti").select("customer_id", F.lit(1).alias("count_lifetime_orders")))
+    first_seen = (repeated.groupBy("customer_id", "order_id").agg(F.min("_new").alias("_unseen")).where("_unseen")
+                  .select("customer_id", F.lit(1).alias("count_lifetime_orders")))
     rows = (tables.read(TOTALS, TOTALS_SCHEMA, changed).unionByName(added)
             .unionByName(first_seen, allowMissingColumns=True))
     combine = {"first_ordered_at": F.min, "last_ordered_at": F.max}
-    totals = rows.groupBy("customer_id").agg(*[
+    packed = {"customer_id": packed_id("customer_id")}
+    whole = {"customer_id": unpacked_id("customer_id")}
+    totals = rows.withColumns(packed).groupBy("customer_id").agg(*[
         combine.get(field.name, F.sum)(field.name).cast(field.dataType).alias(field.name) for field in TOTALS_SCHEMA[1:]])
-    tables.write(TOTALS, totals.withColumn("part", _customer_part("customer_id")), replaced=changed)
+    tables.write(TOTALS, totals.withColumns(whole).withColumn("part", _customer_part("customer_id")), replaced=changed)
 
     customers = models.bronze_customers.withColumn("part", _customer_part("customer_id"))
     if not everyone:
         customers = customers.where(F.col("part").isin(*changed))
     summary = tables.read(TOTALS, TOTALS_SCHEMA, None if everyone else changed)
-    gold = marts.gold_customers(customers, summary).withColumn("part", _customer_part("customer_id"))
-    tables.write(CUSTOMERS, gold, replaced=tables.parts(CUSTOMERS) if everyone else changed)
+    gold = marts.gold_customers(customers.withColumns(packed), summary.withColumns(packed)).withColumns(whole)
+    tables.write(CUSTOMERS, gold.withColumn("part", _customer_part("customer_id")), replaced=tables.parts(CUSTOMERS) if everyone else changed)
 
 
 def read_marts(tables: PartedTables, raw: RawTables) -> dict[str, DataFrame]:

@@ -42,18 +42,24 @@ class PartedTables:
                  if name == table and (parts is None or part in parts) for path in own]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def write(self, table: str, rows: DataFrame, replaced: Iterable[str] = ()) -> None:
-        """Add rows to the parts that their column `part` names; `replaced` parts lose their earlier rows."""
+    def write(self, table: str, rows: DataFrame, replaced: Iterable[str] = ()) -> dict[str, str]:
+        """Add rows to the parts that their column `part` names; `replaced` parts lose their earlier rows.
+
+        Every task writes one file for each part that it has rows of, so rows should come grouped by part
+        or the parts be few. Returns the new folder of each part.
+        """
         path = f"{table_location(self.spark, table, self.root)}/{uuid.uuid4().hex}"
-        # Rebalancing gives small parts one file and splits large ones over several tasks.
-        rows.hint("rebalance", "part").write.partitionBy("part").parquet(path)
+        rows.write.partitionBy("part").option("compression", "zstd").parquet(path)
         for part in replaced:
             self.folders.pop((table, part), None)
+        written = {}
         hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
         found = hadoop.Path(path, "part=*")
         for status in found.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(found) or []:
             part = status.getPath().getName().removeprefix("part=")
-            self.folders.setdefault((table, part), []).append(str(status.getPath()))
+            written[part] = str(status.getPath())
+            self.folders.setdefault((table, part), []).append(written[part])
+        return written
 
     def crowded(self, table: str) -> set[str]:
         """Parts that have gathered so many folders that they should be written anew."""
