@@ -44,15 +44,17 @@ def salted_left_join(left: DataFrame, right: DataFrame, key: str, right_key: str
     """Left outer equi-join that spreads the left rows of every busy key over `salts` tasks.
 
     For a large left side and a narrow right side that has few rows per key. Keys with over `busy_rows`
-    left rows are busy, so there are few: their right rows are repeated once per salt, and each of their
-    left rows gets one salt from its own hash. All other right rows are sent once. NULL keys, which never
-    match, are spread too. The result equals the plain left join.
+    left rows, or over one in `salts` of them all, are busy, so there are few: their right rows are repeated
+    once per salt, and each of their left rows gets one salt from its own hash. All other right rows are sent
+    once. NULL keys, which never match, are spread too. The result equals the plain left join.
     """
     rk = right_key or key
     columns = [c for c in right.columns if c != rk]
     # A hash is enough to find busy keys: one that another key shares is spread without need.
-    busy = F.broadcast(left.where(F.col(key).isNotNull()).groupBy(F.xxhash64(key).alias("_busy"))
-                       .agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > busy_rows).select("_busy"))
+    sizes = (left.where(F.col(key).isNotNull()).groupBy(F.xxhash64(key).alias("_busy"))
+             .agg(F.count(F.lit(1)).alias("_n")))
+    share = sizes.agg(F.sum("_n") / salts).scalar()
+    busy = F.broadcast(sizes.where((F.col("_n") > busy_rows) | (F.col("_n") > share)).select("_busy"))
     spread = F.pmod(F.xxhash64(*left.columns), F.lit(salts)).cast("int")
     lhs = left.join(busy, F.xxhash64(key) == F.col("_busy"), "left").withColumn(
         "_salt", F.when(F.col("_busy").isNotNull() | F.col(key).isNull(), spread).otherwise(0))
