@@ -116,6 +116,48 @@ def test_stored_orders_are_shuffled_once_per_delivery(spark, monkeypatch):
     assert len([columns for columns in shuffles if "location_id" in columns and "order_cost" in columns]) == 1
 
 
+def test_a_delivery_reads_old_months_once_and_its_items_once(spark, monkeypatch):
+    root = f"{checkpoint_root(spark)}/refresh-{uuid.uuid4().hex}"
+    catalog = {"products": spark.createDataFrame([("T1", "Toast", "jaffle", 900, None)], RAW_PRODUCTS),
+               "supplies": spark.createDataFrame([("S1", "Bread", 50, True, "T1")], RAW_SUPPLIES),
+               "customers": spark.createDataFrame([("a", "a"), ("b", None), (None, "c")], RAW_CUSTOMERS)}
+    # Orders come again in the same month, in another one, without a day and within one delivery.
+    orders = [[("o1", "a", "2020-01-05"), ("o2", "b", "2020-02-01"), ("o3", None, "2020-03-01"), ("o4", "a", None)],
+              [("o2", "b", "2020-02-01"), ("o5", "a", "2020-04-02"), ("o5", "a", "2020-04-02"), (None, "b", "2020-04-03")],
+              [("o2", "b", "2020-04-09"), ("o4", "a", "2020-04-09"), ("o6", "b", None)], []]
+    items = [[("i1", "o1", "T1"), ("i2", None, "T1"), ("i3", "o6", "T1"), ("i4", "o4", None)],
+             [("i5", "o2", "T1"), ("i5", "o2", "T1"), ("i6", None, "T9"), ("o1", None, "T1")],
+             [("i7", "o5", "T1"), ("i8", "o3", "T1")], [("i9", "o2", "T1"), ("i0", "", "T1")]]
+    whole_reads, item_scans, read, write = [], [], parts.PartedTables.read, parts.PartedTables.write
+
+    def watched_read(self, table, schema, of=None):
+        whole_reads[-1] += table == "silver_orders" and of is None
+        return read(self, table, schema, of)
+
+    def watched_write(self, table, rows, replaced=()):
+        if table == "silver_order_items":
+            item_scans.append(rows._jdf.queryExecution().executedPlan().toString().count("ReadSchema: struct<id:string,order_id:string,sku"))
+        return write(self, table, rows, replaced)
+
+    rows = [], []
+    for number in range(4):
+        at = f"{root}-raw/{number}"
+        new = ([(key, "shop", who, 100, 10, 110, day and dt.datetime.fromisoformat(day)) for key, who, day in orders[number]], items[number])
+        for name, kind, schema, so_far in zip(("orders", "items"), new, (RAW_ORDERS, RAW_ITEMS), rows):
+            spark.createDataFrame(kind, schema).write.parquet(f"{at}/{name}")
+            so_far.extend(kind)
+        raw = RawTables(orders=spark.read.schema(RAW_ORDERS).parquet(f"{at}/orders"),
+                        items=spark.read.schema(RAW_ITEMS).parquet(f"{at}/items"), **catalog)
+        whole_reads.append(0)
+        with monkeypatch.context() as patched:
+            patched.setattr(parts.PartedTables, "read", watched_read)
+            patched.setattr(parts.PartedTables, "write", watched_write)
+            refresh.apply_delivery(parts.PartedTables(spark, root), raw, str(number))
+        _assert_full_build(refresh.read_marts(parts.PartedTables(spark, root), raw), RawTables(
+            orders=spark.createDataFrame(rows[0], RAW_ORDERS), items=spark.createDataFrame(rows[1], RAW_ITEMS), **catalog))
+    assert whole_reads == [1] * 4 and item_scans == [1] * 4
+
+
 def test_packed_ids_keep_every_text(spark):
     uuid_text = "403e211b-7caa-4e84-8089-ea1d9db2484b"
     texts = [None, "", "a", "x" * 15, "x" * 16, "x" * 17, "é" * 8, uuid_text, uuid_text.upper(), uuid_text + "\n",

@@ -10,11 +10,14 @@ rewrites only what it affects:
 - Customers lie in parts by their id. Their totals are kept, so a delivery only adds to them.
 
 Rows are joined by packed ids, and each stored order is moved once per delivery. Orders that are
-delivered again are few; they are found first, and what they need is looked up for them alone.
+delivered again are few; they are found first, and what they need is looked up for them alone, in the
+months that they lie in.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
@@ -58,6 +61,11 @@ def _values(rows: DataFrame, column: str) -> set[str]:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
+def _sizes(orders: DataFrame) -> dict[str, int]:
+    """Rows per month."""
+    return dict(orders.groupBy(_month("ordered_at")).count().collect())
+
+
 def apply_delivery(tables: PartedTables, raw: RawTables, delivery: str, customers_changed: bool = False) -> None:
     """Bring the stored marts up to date with one delivery, unless it was applied before.
 
@@ -69,7 +77,7 @@ def apply_delivery(tables: PartedTables, raw: RawTables, delivery: str, customer
         return
     models = Models(raw)
     stored = tables.read(ORDERS, models.silver_orders.schema)
-    repeated = _repeated_orders(stored, models.bronze_orders)
+    repeated = _repeated_orders(tables, stored, models.bronze_orders)
     numbered = _number_orders(tables, stored, models.bronze_orders)
     added = _update_items(tables, models, stored, repeated)
     _update_orders(tables, models, numbered, repeated, added)
@@ -77,16 +85,27 @@ def apply_delivery(tables: PartedTables, raw: RawTables, delivery: str, customer
     tables.commit(delivery)
 
 
-def _repeated_orders(stored: DataFrame, orders: DataFrame) -> DataFrame:
+def _month_number(part: str) -> int:
+    """Months up to that of a part, 0 for orders without a day."""
+    year, month = part.rsplit("-", 1)
+    return int(year) * 12 + int(month)
+
+
+def _repeated_orders(tables: PartedTables, stored: DataFrame, orders: DataFrame) -> DataFrame:
     """All rows, stored and new, of orders that have several and come again or lie in several months."""
     key = packed_id("order_id").alias("_key")
     month = F.coalesce(F.year("ordered_at") * 12 + F.month("ordered_at"), F.lit(0)).alias("_month")
     rows = stored.select(key, month, F.lit(0).alias("_new")).union(orders.select(key, month, F.lit(1)))
     several = cut_lineage(
         rows.where("_key is not null").groupBy("_key").agg(
-            F.max("_new").alias("_new"), F.count("*").alias("_n"), F.min("_month").alias("_least"), F.max("_month").alias("_most"))
-        .where("(_new = 1 and _n > 1) or _least != _most").select("_key"), "repeated-orders")
-    both = stored.select("order_id", "customer_id", "ordered_at", *ITEM_TOTALS, F.lit(False).alias("_new")).unionByName(
+            F.max("_new").alias("_new"), F.min("_new").alias("_unseen"), F.count("*").alias("_n"),
+            F.min("_month").alias("_least"), F.max("_month").alias("_most"))
+        .where("(_new = 1 and _n > 1) or _least != _most"), "repeated-orders")
+    spans = several.where("_unseen = 0").select("_least", "_most").distinct().collect()
+    months = {part for part in tables.parts(ORDERS) if any(least <= _month_number(part) <= most for least, most in spans)}
+    several = several.select("_key")
+    known = tables.read(ORDERS, stored.schema, months)
+    both = known.select("order_id", "customer_id", "ordered_at", *ITEM_TOTALS, F.lit(False).alias("_new")).unionByName(
         orders.select("order_id", "customer_id", "ordered_at", F.lit(True).alias("_new")), allowMissingColumns=True)
     return cut_lineage(both.withColumn("_key", packed_id("order_id")).join(several, "_key", "left_semi"), "repeated-rows")
 
@@ -111,10 +130,16 @@ def _number_orders(tables: PartedTables, stored: DataFrame, orders: DataFrame) -
 
 
 def _with_days(items: DataFrame, days: DataFrame) -> DataFrame:
-    """Items with the day of each row of their order; `_matched` is NULL where there is none."""
-    keyed = items.withColumns({"_key": packed_id("order_id"), "_item": packed_id("order_item_id")}).drop("order_id", "order_item_id")
-    return keyed.join(days, "_key", "left").withColumns(
-        {"order_id": unpacked_id("_key"), "order_item_id": unpacked_id("_item")}).drop("_key", "_item")
+    """Items with the day of each row of their order; `_matched` is NULL where there is none.
+
+    Items that name no order match nothing; their own ids spread them over all tasks.
+    """
+    item = packed_id("order_item_id")
+    keyed = items.withColumns({"_named": F.col("order_id").isNotNull(), "_to": F.coalesce(packed_id("order_id"), item),
+                               "_item": item}).drop("order_id", "order_item_id")
+    return keyed.join(days, F.col("_named") & (F.col("_to") == F.col("_key")), "left").withColumns(
+        {"order_id": F.when(F.col("_named"), unpacked_id("_to")), "order_item_id": unpacked_id("_item")}).drop(
+        "_named", "_to", "_key", "_item")
 
 
 def _update_items(tables: PartedTables, models: Models, stored: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -122,10 +147,8 @@ def _update_items(tables: PartedTables, models: Models, stored: DataFrame, repea
     schema = StructType(models.silver_order_items.schema.fields)
     day = [packed_id("order_id").alias("_key"), "ordered_at", F.lit(True).alias("_matched")]
     days = models.bronze_orders.select(*day)
-    items = models.bronze_order_items
-    arrived = marts.priced_items(_with_days(items.where("order_id is not null"), stored.select(*day).union(days)),
+    arrived = marts.priced_items(_with_days(models.bronze_order_items, stored.select(*day).union(days)),
                                  models.bronze_products, models.bronze_supplies)
-    without = marts.priced_items(items.where("order_id is null"), models.bronze_products, models.bronze_supplies)
     waited = _with_days(tables.read(ITEMS, schema, [WAITING]).drop("ordered_at"), days)
     # An order that came before and comes again: each of its items meets the new rows too. The items are
     # stored once for each row that the order had.
@@ -138,10 +161,8 @@ def _update_items(tables: PartedTables, models: Models, stored: DataFrame, repea
               .withColumn("_copy", F.explode(F.sequence(F.lit(1), (F.col("_n") / F.col("_had")).cast("int"))))
               .select(*names).join(came, "order_id").withColumn("_matched", F.lit(True)))
     rows = arrived.unionByName(waited, allowMissingColumns=True).unionByName(before, allowMissingColumns=True)
-    part = F.when(F.col("_matched"), _year("ordered_at")).otherwise(WAITING)
-    none = without.withColumns({"ordered_at": F.lit(None).cast("date"), "part": F.lit(NO_ORDER)})
-    written = tables.write(ITEMS, rows.select(*schema.names, part.alias("part")).unionByName(none.select(*schema.names, "part")),
-                           replaced={WAITING})
+    part = F.when(F.col("_matched"), _year("ordered_at")).when(F.col("order_id").isNull(), NO_ORDER).otherwise(WAITING)
+    written = tables.write(ITEMS, rows.select(*schema.names, part.alias("part")), replaced={WAITING})
     paths = [path for name, path in written.items() if name not in (WAITING, NO_ORDER)]
     for name in tables.crowded(ITEMS):
         tables.write(ITEMS, tables.read(ITEMS, schema, [name]).withColumn("part", F.lit(name)), replaced=[name])
@@ -151,6 +172,7 @@ def _update_items(tables: PartedTables, models: Models, stored: DataFrame, repea
 def _update_orders(tables: PartedTables, models: Models, numbered: DataFrame, repeated: DataFrame, added: DataFrame) -> None:
     schema = models.silver_orders.schema
     orders = numbered.where("_before is null").drop("_before")
+    sizes = Counter(_sizes(orders))
     moved = cut_lineage(numbered.where("_before != customer_order_number").select(
         F.col("customer_id").alias("_who"), "_before", F.col("customer_order_number").alias("_number"),
         _month("ordered_at").alias("part")), "moved-orders")
@@ -167,11 +189,12 @@ def _update_orders(tables: PartedTables, models: Models, numbered: DataFrame, re
             ("count_order_items", F.col("order_item_id").isNotNull()))])
     gains = gains.join(months, "_key", "left").withColumn("part", F.coalesce("_month", "part")).drop("_month")
 
-    days = tables.read(ORDERS, schema).select("ordered_at").union(orders.select("ordered_at"))
-    largest = days.groupBy(_month("ordered_at")).count().agg(F.max("count")).first()[0] or 0
-    changed = _values(gains.select("part").union(orders.select(_month("ordered_at"))).union(moved.select("part")), "part")
+    changed = _values(gains.select("part").union(moved.select("part")), "part") | set(sizes)
+    stored = tables.read(ORDERS, schema, changed)
+    sizes.update(_sizes(stored))
+    largest = max(sizes.values(), default=0)
     same = F.col("customer_id").eqNullSafe(F.col("_who")) & (F.col("customer_order_number") == F.col("_before"))
-    stored = (tables.read(ORDERS, schema, changed).join(moved.drop("part"), same, "left")
+    stored = (stored.join(moved.drop("part"), same, "left")
               .withColumn("customer_order_number", F.coalesce("_number", "customer_order_number")).drop("_who", "_before", "_number"))
     rows = stored.unionByName(orders, allowMissingColumns=True).drop("is_food_order", "is_drink_order").withColumns(
         {"_key": packed_id("order_id"), "_customer": packed_id("customer_id"), "part": _month("ordered_at"), "_order": F.lit(True)})
