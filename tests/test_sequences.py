@@ -91,3 +91,20 @@ def test_events_go_to_their_owner_once_a_round(spark, monkeypatch):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert len(moves) == 3 and moves[0] == 1
     assert max(moves) <= 3  # the events, and twice the same sequences
+
+
+def test_longer_sequences_are_not_gathered_in_memory(spark, monkeypatch):
+    plans, store = [], sequences.cut_lineage
+
+    def stored(rows, name, *more):
+        if name == "held":
+            plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return store(rows, name, *more)
+
+    monkeypatch.setattr(sequences, "cut_lineage", stored)
+    events = [("c", item, at) for at, item in enumerate("abacabbc")] + [("d", "a", 1), ("d", "a", 1), ("d", "b", 1)]
+    found = frequent_sequences(spark.createDataFrame(events, "owner string, item string, at int"), 60).collect()
+    assert {tuple(row["items"]): row["owners"] for row in found} == _expected(events, 60) == {("a",): 2, ("b",): 2}
+    # Above the join that makes them longer, sequences are only filtered.
+    above = [plan.partition("Generate inline(sequences")[0] for plan in plans if "Generate inline(sequences" in plan]
+    assert above and not any("Aggregate" in operators for operators in above)

purchase_sequences: make sequences longer without gathering them

Symptom: tasks that make sequences one product longer spilled to disk.
Evidence: Spark's event log on ten times sf0.1, 8 tasks in 2 GB: 400 MB spilled (6,523 MB in memory),
all in the one stage that grouped every longer sequence of every customer to find its earliest end.
Fix: each product now knows which sequences it follows first, so every sequence meets it once and
longer sequences go straight to the filter. The grouping is gone; the earliest ends are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2700 -> 1566 s, shuffle 2.80 -> 2.80 GB, spill 3.08 -> 0.00 GB, read 4.23 -> 4.20 GB, longest task 70 -> 30 s, peak JVM execution memory of a task 4987 -> 759 MB; at 6 GB of input CPU 13940 -> 6854 s, shuffle 17.00 -> 17.03 GB, spill 24.82 -> 1.29 GB, read 26.60 -> 26.39 GB, longest task 159 -> 24 s, peak JVM execution memory of a task 2538 -> 805 MB; with hot keys, at 1 GB of input CPU 1530 -> 876 s, shuffle 1.98 -> 1.98 GB, spill 0.67 -> 0.01 GB, read 2.56 -> 2.56 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 2873 -> 659 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from toastline.session import cut_lineage
@@ -11,18 +11,27 @@ BUSY_TIMES = 100_000  # owners with events at more times than this are spread ov
 
 
 def _next_items(baskets: DataFrame, ends: DataFrame) -> DataFrame:
-    """The earliest of each item of an owner between two times at which sequences end."""
+    """The earliest of each item of an owner between two times at which sequences end.
+
+    An item follows the sequences whose end is among the first `passed` ends, but not among the first
+    `before`: the item came earlier after those.
+    """
     passed = F.size(F.filter("ends", lambda end: end < F.col("at")))
     return (baskets.join(ends, "owner").withColumn("passed", passed).where("passed > 0")
             .select("owner", "passed", "at", F.explode("items").alias("item"))
-            .groupBy("owner", "item", "passed").agg(F.min("at").alias("at")))
+            .groupBy("owner", "item", "passed").agg(F.min("at").alias("at"))
+            .withColumn("before", F.lag("passed", 1, 0).over(Window.partitionBy("owner", "item").orderBy("passed"))))
 
 
 def _longer(held: DataFrame, following: DataFrame) -> DataFrame:
-    """Sequences of each owner with one more item, and the earliest time at which each is complete."""
-    return (held.select("owner", "ends", F.inline("sequences")).join(following, "owner")
-            .where(F.col("passed") >= F.array_position("ends", F.col("end")))
-            .groupBy("owner", F.concat("items", F.array("item")).alias("items")).agg(F.min("at").alias("end")))
+    """Sequences of each owner with one more item, and the earliest time at which each is complete.
+
+    Each sequence meets each item once, so the many longer sequences are never gathered in memory.
+    """
+    ended = held.select("owner", "ends", F.inline("sequences")).select(
+        "owner", "items", F.array_position("ends", F.col("end")).alias("place"))
+    return (ended.join(following, "owner").where("before < place and place <= passed")
+            .select("owner", F.concat("items", F.array("item")).alias("items"), F.col("at").alias("end")))
 
 
 def frequent_sequences(events: DataFrame, percent: float = 5, busy_times: int = BUSY_TIMES) -> DataFrame:
