purchase_sequences: look useful products up in a plain list

Symptom: each round spent much of its time on finding purchases that can end a frequent sequence.
Evidence: on ten times sf0.1, 3 executors of 2 cores, one stage that only filters purchases took 30 of
about 120 CPU seconds; array_intersect builds a set of all useful products for every purchase.
Fix: the few useful products are collected once a round, and purchases are filtered by that list.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2700 -> 1566 s, shuffle 2.80 -> 2.80 GB, spill 3.08 -> 0.00 GB, read 4.23 -> 4.20 GB, longest task 70 -> 30 s, peak JVM execution memory of a task 4987 -> 759 MB; at 6 GB of input CPU 13940 -> 6854 s, shuffle 17.00 -> 17.03 GB, spill 24.82 -> 1.29 GB, read 26.60 -> 26.39 GB, longest task 159 -> 24 s, peak JVM execution memory of a task 2538 -> 805 MB; with hot keys, at 1 GB of input CPU 1530 -> 876 s, shuffle 1.98 -> 1.98 GB, spill 0.67 -> 0.01 GB, read 2.56 -> 2.56 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 2873 -> 659 MB.

@@ -70,14 +70,14 @@ def frequent_sequences(events: DataFrame, percent: float = 5, busy_times: int =
         frequent = cut_lineage(held.groupBy("items").agg(F.count(F.lit(1)).alias("owners"))
                                .where(F.col("owners") * 100 >= F.lit(total * percent)), "frequent")
         found = frequent if found is None else found.union(frequent)
-        if frequent.isEmpty():
+        last = [row[0] for row in frequent.select(F.element_at("items", -1)).distinct().collect()]
+        if not last:
             return found.select("items", "owners", (F.col("owners") / total if total else F.lit(0.0)).alias("share"))
         held = (held.join(frequent, "items", "left_semi").groupBy("owner")
                 .agg(F.collect_list(F.struct("items", "end")).alias("sequences"))
                 .withColumn("ends", F.array_sort(F.array_distinct("sequences.end"))))
         # Without its first item, a frequent sequence is frequent too. So only items that end one can follow.
-        last = frequent.agg(F.collect_set(F.element_at("items", -1))).scalar()
-        useful = baskets.withColumn("items", F.array_intersect("items", last)).where(F.size("items") > 0)
+        useful = baskets.withColumn("items", F.filter("items", lambda item: item.isin(last))).where(F.size("items") > 0)
         ends = held.select("owner", "ends")
         longer = _longer(held, _next_items(of_busy(useful, "left_anti"), ends))
         if crowded:
